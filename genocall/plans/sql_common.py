@@ -97,3 +97,62 @@ sides AS (
          p.rows
   FROM pair_counts p LEFT JOIN sheet s ON p.sample_id = s.sample_id
 )"""
+
+
+def report_sql(source: str, groups: list[str], with_cells: bool = False) -> str:
+    """SQL CTEs computing the per-class report from ``source`` (groups, truth, call).
+
+    Ends with a CTE named ``report`` holding groups, label, precision,
+    recall, f1, support (and n_aa, n_ab, n_bb).
+    """
+    g = ", ".join(groups)
+    gq = ", ".join(f"gr.{c}" for c in groups)
+    on = " AND ".join(f"c.{c} IS NOT DISTINCT FROM gr.{c}" for c in groups)
+    cells = (", sum(n) FILTER (WHERE truth = l.lab AND call = 'A A') AS n_aa"
+             ", sum(n) FILTER (WHERE truth = l.lab AND call = 'A B') AS n_ab"
+             ", sum(n) FILTER (WHERE truth = l.lab AND call = 'B B') AS n_bb")
+    cell_sel = ", n_aa::BIGINT AS n_aa, n_ab::BIGINT AS n_ab, n_bb::BIGINT AS n_bb" if with_cells else ""
+    null_cells = ", NULL::BIGINT AS n_aa, NULL::BIGINT AS n_ab, NULL::BIGINT AS n_bb" if with_cells else ""
+    return f"""
+labs AS (SELECT * FROM (VALUES ('A A'), ('A B'), ('B B')) v(lab)),
+grp AS (SELECT DISTINCT {g} FROM {source}),
+cnt AS (SELECT {g}, truth, call, count(*) AS n FROM {source}
+        WHERE truth IN ('A A', 'A B', 'B B') AND call IN ('A A', 'A B', 'B B') GROUP BY ALL),
+conf AS (SELECT {gq}, t.lab AS truth, p.lab AS call, coalesce(c.n, 0) AS n
+         FROM grp gr CROSS JOIN labs t CROSS JOIN labs p
+         LEFT JOIN cnt c ON {on} AND c.truth = t.lab AND c.call = p.lab),
+per AS (SELECT {g}, l.lab AS label,
+          sum(n) FILTER (WHERE truth = l.lab AND call = l.lab) AS tp,
+          sum(n) FILTER (WHERE truth = l.lab) AS sup,
+          sum(n) FILTER (WHERE call = l.lab) AS pp {cells}
+        FROM conf CROSS JOIN labs l GROUP BY ALL),
+lab_rows AS (SELECT *, coalesce(tp / nullif(pp, 0), 0.0) AS prec, coalesce(tp / nullif(sup, 0), 0.0) AS rec
+             FROM per),
+lab_rows2 AS (SELECT *, coalesce(2 * prec * rec / nullif(prec + rec, 0), 0.0) AS f FROM lab_rows),
+tot AS (SELECT {g}, sum(sup) AS total, sum(tp) AS tp_all, avg(prec) AS m_p, avg(rec) AS m_r,
+               avg(f) AS m_f, sum(prec * sup) AS w_p, sum(rec * sup) AS w_r, sum(f * sup) AS w_f
+        FROM lab_rows2 GROUP BY ALL),
+report AS (
+  SELECT {g}, label, prec::DOUBLE AS precision, rec::DOUBLE AS recall, f::DOUBLE AS f1,
+         sup::BIGINT AS support {cell_sel} FROM lab_rows2
+  UNION ALL
+  SELECT {g}, 'accuracy', coalesce(tp_all / nullif(total, 0), 0.0), coalesce(tp_all / nullif(total, 0), 0.0),
+         coalesce(tp_all / nullif(total, 0), 0.0), total::BIGINT {null_cells} FROM tot
+  UNION ALL
+  SELECT {g}, 'macro avg', m_p, m_r, m_f, total::BIGINT {null_cells} FROM tot
+  UNION ALL
+  SELECT {g}, 'weighted avg', coalesce(w_p / nullif(total, 0), 0.0), coalesce(w_r / nullif(total, 0), 0.0),
+         coalesce(w_f / nullif(total, 0), 0.0), total::BIGINT {null_cells} FROM tot
+)"""
+
+
+# Stand-in scores with Phred values (natural log) and their maximum.
+PHRED_CTE = SCORED_CTE + r""",
+ph AS (
+  SELECT *,
+    CASE WHEN p_aa >= 1 THEN 'Infinity'::DOUBLE ELSE -10.0 * ln(1 - p_aa) + 0.0 END AS phred_aa,
+    CASE WHEN p_ab >= 1 THEN 'Infinity'::DOUBLE ELSE -10.0 * ln(1 - p_ab) + 0.0 END AS phred_ab,
+    CASE WHEN p_bb >= 1 THEN 'Infinity'::DOUBLE ELSE -10.0 * ln(1 - p_bb) + 0.0 END AS phred_bb
+  FROM scored
+),
+phm AS (SELECT *, greatest(phred_aa, phred_ab, phred_bb) AS max_phred FROM ph)"""
