@@ -38,7 +38,8 @@ class Study:
     def balanced_sample(self, n: int = 50, seed: int = 0, features=DENSE_FEATURES) -> DataFrame:
         """Balanced draws of training feature rows, complete in ``features``, persisted."""
         rows = smp.balanced_downsample(self.train.dropna(subset=list(features)), n, seed)
-        rows = rows.persist()
+        # The sample is small by construction and reused by every fit.
+        rows = cut_lineage(rows)
         check_classes(rows)
         return rows
 
@@ -68,7 +69,7 @@ def study(spark: SparkSession, data_dir: str, ingest_dir: str | None = None) ->
     else:
         clean = inputs.clean_calls(spark, data_dir)
     features = read_or_build_features(spark, data_dir, lambda: features_from_clean(clean))
-    sides = smp.holdout_sides(features, inputs.sample_sheet(spark, data_dir)).persist()
+    sides = cut_lineage(smp.holdout_sides(features, inputs.sample_sheet(spark, data_dir)))
     return Study(spark, features, sides)
 
 
