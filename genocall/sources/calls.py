@@ -89,3 +89,13 @@ def latest_per_key(calls: DataFrame, key: tuple[str, ...] = ("run_id", "snp_inde
 def clean_calls(raw: DataFrame) -> DataFrame:
     """The clean call table: valid rows, one per (run_id, snp_index)."""
     return latest_per_key(valid_calls(raw))
+
+
+def clean_schema():
+    """Schema of the clean call table."""
+    from pyspark.sql import types as T
+    from genocall.schema import GENOTYPE_CALLS
+    by_name = {f.name: f for f in GENOTYPE_CALLS.fields}
+    fields = [T.StructField("called", T.StringType()) if c == "called" else by_name[c]
+              for c in CLEAN_CALL_COLUMNS]
+    return T.StructType(fields)
