@@ -11,7 +11,7 @@ from genocall.operators.ranking import rank_by_score
 from genocall.operators.sampling import on_side
 from genocall.plans import inputs
 from genocall.plans.sql_common import PAIRS_CTE, PHRED_CTE, SIDES_CTE, report_sql
-from genocall.session import fresh_work_path
+from genocall.session import cut_lineage, fresh_work_path
 from genocall.sources.exports import write_csv_report
 
 TOP_BY_GC_SCORE_SQL = f"""WITH {PAIRS_CTE}
@@ -121,7 +121,8 @@ def titration_tables(pairs: DataFrame, scored: DataFrame, thresholds=(0.0,)) ->
     """Summary, accuracy table and class shares for the given (test) pairs."""
     kept = flt.quality_filter(flt.phred_scores(scored), thresholds)
     model_rows = flt.model_sets(kept)
-    sets = flt.filtered_call_sets(pairs, model_rows)
+    # Both callers' sets feed the summary and the accuracy table.
+    sets = cut_lineage(flt.filtered_call_sets(pairs, model_rows))
     report = flt.compare_callers(sets)
     return {
         "summary": flt.titration_summary(report, sets),
@@ -147,9 +148,11 @@ def titration_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     CSV beside the accuracy table and the class shares.
     """
     sides = inputs.sides(spark, data_dir)
-    pairs = on_side(inputs.truth_pairs(spark, data_dir), sides, "test")
+    # The test pairs and their scores feed every table of the report: cut
+    # their lineage once instead of recomputing the join for each table.
+    pairs = cut_lineage(on_side(inputs.truth_pairs(spark, data_dir), sides, "test"))
     from genocall.models.standin import stand_in_scores
-    tables = titration_tables(pairs, stand_in_scores(pairs))
+    tables = titration_tables(pairs, cut_lineage(stand_in_scores(pairs)))
     write_titration(tables, out_dir or fresh_work_path(spark, "titration"))
     return tables["summary"]
 
