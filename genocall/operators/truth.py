@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from genocall.functions.quality import gc_content
 from genocall.schema import DROPPED_CHROMS, NO_CALL, TRUTH_NG
@@ -27,6 +28,19 @@ PAIR_COLUMNS = (
 )
 
 
+PAIR_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()), T.StructField("snp_index", T.LongType()),
+    T.StructField("truth_run_id", T.LongType()), T.StructField("snp_name", T.StringType()),
+    T.StructField("chrom", T.StringType()), T.StructField("pos", T.LongType()),
+    T.StructField("family", T.StringType()), T.StructField("relationship", T.StringType()),
+    T.StructField("called", T.StringType()), T.StructField("truth", T.StringType()),
+    T.StructField("is_correct", T.BooleanType()),
+    *[T.StructField(c, T.DoubleType()) for c in ("gc_score", "gt_score", "cluster_sep", "theta", "r", "x", "y")],
+    T.StructField("x_raw", T.LongType()), T.StructField("y_raw", T.LongType()),
+    T.StructField("sample_id", T.LongType()), T.StructField("input_ng", T.DoubleType()),
+])
+
+
 def drop_no_calls(df: DataFrame, *cols: str) -> DataFrame:
     """Drop rows whose genotype is the no-call in any of ``cols``; nulls stay."""
     cond = reduce(lambda a, b: a & b, [~F.col(c).eqNullSafe(NO_CALL) for c in cols or ("called",)])

@@ -188,12 +188,9 @@ def run_intensity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, computed (not stored). Truth pairs are reused by
-    three aggregates and the final projection, so their lineage is cut once."""
-    clean = inputs.clean_calls(spark, data_dir)
-    usable = truth_ops.usable_calls(clean)
-    pairs = cut_lineage(truth_ops.attach_truth(usable))
-    return feat.build_features(pairs, feat.run_intensity_stats(usable))
+    """The feature table, computed from the stored clean calls and truth pairs."""
+    usable = truth_ops.usable_calls(inputs.clean_calls(spark, data_dir))
+    return feat.build_features(inputs.truth_pairs(spark, data_dir), feat.run_intensity_stats(usable))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

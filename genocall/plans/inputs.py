@@ -19,7 +19,14 @@ def raw_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return call_src.clean_calls(raw_calls(spark, data_dir))
+    """The clean call table, written once per input and read back after."""
+    from genocall.schema import CLEAN_CALL_COLUMNS
+    from genocall.sources.store import stored_table
+    from genocall.sources.tables import table_path
+    schema = call_src.clean_schema()
+    return stored_table(spark, "clean_calls", [table_path(data_dir, "genotype_calls")],
+                        lambda: call_src.clean_calls(raw_calls(spark, data_dir)),
+                        ("sample_id", "input_ng"), schema, list(CLEAN_CALL_COLUMNS))
 
 
 def usable_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +34,12 @@ def usable_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truth_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return truth_ops.truth_pairs(clean_calls(spark, data_dir))
+    """Truth pairs, written once per input and read back after."""
+    from genocall.sources.store import stored_table
+    from genocall.sources.tables import table_path
+    return stored_table(spark, "truth_pairs", [table_path(data_dir, "genotype_calls")],
+                        lambda: truth_ops.truth_pairs(clean_calls(spark, data_dir)),
+                        ("sample_id", "input_ng"), truth_ops.PAIR_SCHEMA, list(truth_ops.PAIR_COLUMNS))
 
 
 def sample_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
