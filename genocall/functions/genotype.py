@@ -8,8 +8,18 @@ from pyspark.sql import functions as F
 from genocall.schema import LABELS, PROB_COLS
 
 
+# Characters treated as padding around exported text: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
+def trimmed(c: Column) -> Column:
+    """``c`` without leading or trailing whitespace (a plain trim, no regex)."""
+    return F.btrim(c, F.lit(WHITESPACE))
+
+
 def _trimmed_upper(c: Column) -> Column:
-    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.upper(trimmed(c))
 
 
 def combine_alleles(a1: Column | str, a2: Column | str) -> Column:

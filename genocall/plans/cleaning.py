@@ -160,16 +160,20 @@ def ingest_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Validate raw exports, quarantine bad rows and write the clean call table.
 
     The clean table is Parquet partitioned by sample_id and input_ng; the
-    quarantine is its own table beside it. Both are written fresh on every
-    run, so a rerun on the same input gives the same tables. Returns the
-    clean table read back from storage.
+    quarantine is its own table. Both are written fresh on every run, so a
+    rerun on the same input gives the same tables. Without ``out_dir`` the
+    clean table becomes the stored copy every later job of this input reads
+    (truth pairs, features, run quality), so the exports are cleaned once.
+    Returns the clean table read back from storage.
     """
-    out_dir = out_dir or fresh_work_path(spark, "ingest")
     raw = inputs.raw_calls(spark, data_dir)
+    if out_dir is None:
+        write_partitioned(call_src.quarantine(raw), f"{fresh_work_path(spark, 'quarantine')}", ())
+        return inputs.publish_clean_calls(spark, data_dir)
     write_partitioned(call_src.quarantine(raw), f"{out_dir}/quarantine", ())
     write_partitioned(call_src.clean_calls(raw), f"{out_dir}/clean", ("sample_id", "input_ng"))
     from genocall.schema import CLEAN_CALL_COLUMNS
-    return spark.read.parquet(f"{out_dir}/clean").select(*CLEAN_CALL_COLUMNS)
+    return spark.read.schema(call_src.clean_schema()).parquet(f"{out_dir}/clean").select(*CLEAN_CALL_COLUMNS)
 
 
 def quarantine_calls(spark: SparkSession, data_dir: str) -> DataFrame:

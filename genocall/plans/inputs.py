@@ -18,15 +18,27 @@ def raw_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "genotype_calls")
 
 
+def _clean_store_args(data_dir: str) -> tuple:
+    from genocall.schema import CLEAN_CALL_COLUMNS
+    from genocall.sources.tables import table_path
+    return ("clean_calls", [table_path(data_dir, "genotype_calls")], ("sample_id", "input_ng"),
+            call_src.clean_schema(), list(CLEAN_CALL_COLUMNS))
+
+
 def clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean call table, written once per input and read back after."""
-    from genocall.schema import CLEAN_CALL_COLUMNS
     from genocall.sources.store import stored_table
-    from genocall.sources.tables import table_path
-    schema = call_src.clean_schema()
-    return stored_table(spark, "clean_calls", [table_path(data_dir, "genotype_calls")],
-                        lambda: call_src.clean_calls(raw_calls(spark, data_dir)),
-                        ("sample_id", "input_ng"), schema, list(CLEAN_CALL_COLUMNS))
+    name, paths, parts, schema, cols = _clean_store_args(data_dir)
+    return stored_table(spark, name, paths, lambda: call_src.clean_calls(raw_calls(spark, data_dir)),
+                        parts, schema, cols)
+
+
+def publish_clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw exports now and make the result the stored clean table."""
+    from genocall.sources.store import publish_table
+    name, paths, parts, schema, cols = _clean_store_args(data_dir)
+    return publish_table(spark, name, paths, call_src.clean_calls(raw_calls(spark, data_dir)),
+                         parts, schema, cols)
 
 
 def usable_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ sharing (run_id, snp_index) the latest export wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genocall.functions.genotype import _trimmed_upper
+from genocall.functions.genotype import _trimmed_upper, trimmed
 from genocall.functions.quality import nan_to_null
 from genocall.schema import CLEAN_CALL_COLUMNS, DOUBLE_MEASURES
 
@@ -56,8 +56,8 @@ def valid_calls(raw: DataFrame) -> DataFrame:
     out = raw.filter(failed_rule(raw).isNull())
     cleaned = {
         "called": F.concat(a1, F.lit(" "), a2),
-        "snp_name": F.regexp_replace("snp_name", r"^\s+|\s+$", ""),
-        "chrom": F.nullif(F.regexp_replace("chrom", r"^\s+|\s+$", ""), F.lit("")),
+        "snp_name": trimmed(F.col("snp_name")),
+        "chrom": F.nullif(trimmed(F.col("chrom")), F.lit("")),
     }
     cleaned.update({c: nan_to_null(c) for c in DOUBLE_MEASURES})
     return out.withColumns(cleaned).select(*CLEAN_CALL_COLUMNS)
@@ -67,23 +67,20 @@ def latest_per_key(calls: DataFrame, key: tuple[str, ...] = ("run_id", "snp_inde
     """One row per key: latest exported_at, then highest gc_score (nulls
     last), then smallest called.
 
-    ``max_by`` over a struct ordering key is a hash aggregate with partial
-    aggregation, so repeated exports collapse map-side before the shuffle
-    and no key's group is ever sorted as a whole.
+    Re-exports are rare, so a map-side partial aggregate would hardly shrink
+    the shuffle; a row number over the key shuffles each row once and sorts
+    only within the post-shuffle tasks. Key groups are a run's exports of
+    one locus, a handful of rows at most, so no group is ever large.
     """
-    # Order of called, largest for the smallest string: '- -' < 'A A' < 'A B' < 'B B'.
-    called_rank = (F.when(F.col("called") == "- -", 3).when(F.col("called") == "A A", 2)
-                   .when(F.col("called") == "A B", 1).otherwise(0))
     others = [c for c in calls.columns if c not in key]
     # Rows equal on the rules above are interchangeable; the largest of the
     # remaining columns (non-null before null) makes the choice repeatable.
     rest = [c for c in others if c not in ("exported_at", "gc_score", "called")]
-    order = F.struct(F.col("exported_at"), F.col("gc_score").isNotNull(),
-                     F.coalesce(F.col("gc_score"), F.lit(float("-inf"))), called_rank,
-                     *[F.col(c) for c in rest])
-    picked = (calls.groupBy(*key)
-              .agg(F.max_by(F.struct(*others), order).alias("_row")))
-    return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*calls.columns)
+    order = [F.col("exported_at").desc(), F.col("gc_score").desc_nulls_last(),
+             F.col("called").asc(), *[F.col(c).desc_nulls_last() for c in rest]]
+    w = Window.partitionBy(*key).orderBy(*order)
+    return (calls.withColumn("_rn", F.row_number().over(w))
+            .filter(F.col("_rn") == 1).select(*calls.columns))
 
 
 def clean_calls(raw: DataFrame) -> DataFrame:

@@ -12,15 +12,11 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from genocall.session import work_path
 
 COMPLETE_MARKER = "_COMPLETE"
-# Files per partition value: splits a hot partition (the control person)
-# over several write tasks instead of one.
-WRITE_SALT = 16
 
 FEATURE_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("snp_index", T.LongType()),
@@ -78,17 +74,16 @@ def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") ->
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: tuple[str, ...],
-                      mode: str = "overwrite", salt: int = WRITE_SALT, fmt: str = "parquet",
-                      **options) -> None:
+                      mode: str = "overwrite", fmt: str = "parquet", **options) -> None:
     """Write ``df`` partitioned by ``partition_cols``.
 
-    Rows are spread over ``salt`` tasks per partition value by a hash of
-    the whole row, so a hot partition value is written by many tasks.
+    A ``rebalance`` hint on the partition columns lets adaptive execution
+    size the write tasks from the shuffle's real statistics: a hot partition
+    value (the control person) is split over several tasks and files, and
+    small values are packed together, so the file count follows the data
+    size instead of the number of values.
     """
-    writer_df = df
-    if partition_cols:
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt))
-        writer_df = df.repartition(*[F.col(c) for c in partition_cols], spread)
+    writer_df = df.hint("rebalance", *partition_cols) if partition_cols else df
     w = writer_df.write.mode(mode).format(fmt).options(**options)
     if partition_cols:
         w = w.partitionBy(*partition_cols)

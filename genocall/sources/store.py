@@ -43,15 +43,36 @@ def _write_marker(spark: SparkSession, path: str, value: str) -> None:
         out.close()
 
 
+def _store_root(spark: SparkSession, name: str, input_paths: list[str], version: str) -> str:
+    fp = input_fingerprint(spark, input_paths, f"{name}-{version}")
+    return work_path(spark, "store", name, fp)
+
+
+def _read_back(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*columns)
+
+
 def stored_table(spark: SparkSession, name: str, input_paths: list[str],
                  build: Callable[[], DataFrame], partition_cols: tuple[str, ...],
                  schema: T.StructType, columns: list[str], version: str = "v1") -> DataFrame:
     """The stored copy of ``build()`` for these inputs, writing it if needed."""
-    fp = input_fingerprint(spark, input_paths, f"{name}-{version}")
-    root = work_path(spark, "store", name, fp)
+    root = _store_root(spark, name, input_paths, version)
     current = _read_marker(spark, f"{root}/{MARKER}")
     if current is None:
-        current = uuid.uuid4().hex[:16]
-        write_partitioned(build(), f"{root}/{current}", partition_cols)
-        _write_marker(spark, f"{root}/{MARKER}", current)
-    return spark.read.schema(schema).parquet(f"{root}/{current}").select(*columns)
+        return publish_table(spark, name, input_paths, build(), partition_cols, schema, columns, version)
+    return _read_back(spark, f"{root}/{current}", schema, columns)
+
+
+def publish_table(spark: SparkSession, name: str, input_paths: list[str], df: DataFrame,
+                  partition_cols: tuple[str, ...], schema: T.StructType, columns: list[str],
+                  version: str = "v1") -> DataFrame:
+    """Write ``df`` as a new stored copy for these inputs and make it current.
+
+    The copy goes to a fresh folder; the marker is switched to it only after
+    the write ends, so readers see either the old copy or the new one.
+    """
+    root = _store_root(spark, name, input_paths, version)
+    current = uuid.uuid4().hex[:16]
+    write_partitioned(df, f"{root}/{current}", partition_cols)
+    _write_marker(spark, f"{root}/{MARKER}", current)
+    return _read_back(spark, f"{root}/{current}", schema, columns)
