@@ -45,7 +45,9 @@ def test_network_expressions_match_numpy(spark):
     layers = nn.train(X, y, {"hidden": 1, "width": 5, "dropout": 0.2, "learning_rate": 0.01}, [1, 2], epochs=3)
     state = nn.to_state(layers, {})
     df = spark.createDataFrame([tuple(map(float, row)) for row in X], "a double, b double, c double, d double")
-    got = np.array([[r[0], r[1], r[2]] for r in df.select(*nn.forward_columns(state, ["a", "b", "c", "d"])).collect()])
+    scored = nn.with_probabilities(df, state, ["a", "b", "c", "d"])
+    assert scored.columns == ["a", "b", "c", "d", "p_aa", "p_ab", "p_bb"]
+    got = np.array([[r.p_aa, r.p_ab, r.p_bb] for r in scored.collect()])
     assert np.allclose(got, nn.predict_proba(layers, X), atol=1e-12)
     assert np.allclose(got.sum(axis=1), 1.0, atol=1e-12)
 
