@@ -38,8 +38,11 @@ class Study:
     def balanced_sample(self, n: int = 50, seed: int = 0, features=DENSE_FEATURES) -> DataFrame:
         """Balanced draws of training feature rows, complete in ``features``, persisted."""
         rows = smp.balanced_downsample(self.train.dropna(subset=list(features)), n, seed)
-        # The sample is small by construction and reused by every fit.
-        rows = cut_lineage(rows)
+        # The sample has at most n x strata rows whatever the data size, and
+        # every fit on it is iterative (one Spark job per optimiser step).
+        # One partition makes each step a single task; repartition, not
+        # coalesce, so the draws upstream still run in parallel.
+        rows = cut_lineage(rows.repartition(1))
         check_classes(rows)
         return rows
 
