@@ -20,9 +20,12 @@ from genocall.sources.feature_store import read_or_build_features, write_partiti
 
 @dataclass
 class Study:
+    """Features and sides of one input; ``inputs`` (the input files) lets
+    derived tables such as the balanced sample be stored once per input."""
     spark: SparkSession
     features: DataFrame
     sides: DataFrame
+    inputs: list[str] | None = None
 
     @property
     def train(self) -> DataFrame:
@@ -36,13 +39,24 @@ class Study:
         return smp.group_kfold(self.sides, k)
 
     def balanced_sample(self, n: int = 50, seed: int = 0, features=DENSE_FEATURES) -> DataFrame:
-        """Balanced draws of training feature rows, complete in ``features``, persisted."""
-        rows = smp.balanced_downsample(self.train.dropna(subset=list(features)), n, seed)
-        # The sample has at most n x strata rows whatever the data size, and
-        # every fit on it is iterative (one Spark job per optimiser step).
-        # One partition makes each step a single task; repartition, not
-        # coalesce, so the draws upstream still run in parallel.
-        rows = cut_lineage(rows.repartition(1))
+        """Balanced draws of training feature rows, complete in ``features``.
+
+        The sample has at most n x strata rows whatever the data size, and
+        every fit on it is iterative (one Spark job per optimiser step), so
+        it is written as one partition: each step is then a single task.
+        Repartition, not coalesce, keeps the draws upstream parallel. With
+        known inputs the sample is stored once per input, n, seed and
+        feature list and reused by every job; otherwise it is checkpointed.
+        """
+        def build() -> DataFrame:
+            rows = smp.balanced_downsample(self.train.dropna(subset=list(features)), n, seed)
+            return rows.repartition(1)
+        if self.inputs:
+            from genocall.sources.store import stored_table
+            version = f"n{n}-seed{seed}-" + ",".join(features)
+            rows = stored_table(self.spark, "balanced_sample", self.inputs, build, (), None, None, version)
+        else:
+            rows = cut_lineage(build())
         check_classes(rows)
         return rows
 
@@ -72,8 +86,17 @@ def study(spark: SparkSession, data_dir: str, ingest_dir: str | None = None) ->
     else:
         clean = inputs.clean_calls(spark, data_dir)
     features = read_or_build_features(spark, data_dir, lambda: features_from_clean(clean))
-    sides = cut_lineage(smp.holdout_sides(features, inputs.sample_sheet(spark, data_dir)))
-    return Study(spark, features, sides)
+    if ingest_dir:
+        sides = cut_lineage(smp.holdout_sides(features, inputs.sample_sheet(spark, data_dir)))
+        return Study(spark, features, sides)
+    from genocall.sources.store import stored_table
+    from genocall.sources.tables import table_path
+    paths = [table_path(data_dir, "genotype_calls"), table_path(data_dir, "sample_sheet")]
+    # One row per person: a tiny table, stored once per input.
+    sides = stored_table(spark, "sides", paths,
+                         lambda: smp.holdout_sides(features, inputs.sample_sheet(spark, data_dir)).repartition(1),
+                         (), None, None)
+    return Study(spark, features, sides, paths)
 
 
 def scored_for_report(scored: DataFrame) -> DataFrame:

@@ -48,13 +48,18 @@ def _store_root(spark: SparkSession, name: str, input_paths: list[str], version:
     return work_path(spark, "store", name, fp)
 
 
-def _read_back(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*columns)
+def _read_back(spark: SparkSession, path: str, schema: T.StructType | None,
+               columns: list[str] | None) -> DataFrame:
+    """Read a stored copy; without a declared schema the files' own is used."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path)
+    return df.select(*columns) if columns else df
 
 
 def stored_table(spark: SparkSession, name: str, input_paths: list[str],
                  build: Callable[[], DataFrame], partition_cols: tuple[str, ...],
-                 schema: T.StructType, columns: list[str], version: str = "v1") -> DataFrame:
+                 schema: T.StructType | None, columns: list[str] | None,
+                 version: str = "v1") -> DataFrame:
     """The stored copy of ``build()`` for these inputs, writing it if needed."""
     root = _store_root(spark, name, input_paths, version)
     current = _read_marker(spark, f"{root}/{MARKER}")
@@ -64,8 +69,8 @@ def stored_table(spark: SparkSession, name: str, input_paths: list[str],
 
 
 def publish_table(spark: SparkSession, name: str, input_paths: list[str], df: DataFrame,
-                  partition_cols: tuple[str, ...], schema: T.StructType, columns: list[str],
-                  version: str = "v1") -> DataFrame:
+                  partition_cols: tuple[str, ...], schema: T.StructType | None,
+                  columns: list[str] | None, version: str = "v1") -> DataFrame:
     """Write ``df`` as a new stored copy for these inputs and make it current.
 
     The copy goes to a fresh folder; the marker is switched to it only after
