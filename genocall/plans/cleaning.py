@@ -170,6 +170,18 @@ def ingest_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     if out_dir is None:
         write_partitioned(call_src.quarantine(raw), f"{fresh_work_path(spark, 'quarantine')}", ())
         return inputs.publish_clean_calls(spark, data_dir)
+    return _write_ingest(spark, raw, out_dir)
+
+
+def ingest_export(spark: SparkSession, export_path: str, out_dir: str, sep: str = "\t") -> DataFrame:
+    """Ingest the array software's delimited text exports (file, folder or
+    pattern) into ``out_dir``: the same validation, quarantine and clean
+    table as ``ingest_calls``, with headers mapped and values cast by name."""
+    from genocall.sources.call_export import read_call_export
+    return _write_ingest(spark, read_call_export(spark, export_path, sep), out_dir)
+
+
+def _write_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     write_partitioned(call_src.quarantine(raw), f"{out_dir}/quarantine", ())
     write_partitioned(call_src.clean_calls(raw), f"{out_dir}/clean", ("sample_id", "input_ng"))
     from genocall.schema import CLEAN_CALL_COLUMNS

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from genocall.plans.cleaning import INGEST_CALLS_SQL
+from genocall.plans.sql_common import CLEAN_CTE
 from genocall.session import fresh_work_path
 from genocall.sources.tables import read_table, table_path
-from pyspark.sql import functions as F
-from genocall.plans.cleaning import INGEST_CALLS_SQL
+from genocall.streaming import calls as stream_calls
 
+# The streamed clean table equals the batch-cleaned one.
 STREAM_CALL_UPSERT_SQL = INGEST_CALLS_SQL
-from genocall.streaming import calls as stream_calls
 
 
 def _source(data_dir: str) -> str:
@@ -41,7 +43,7 @@ def stream_run_quality(spark: SparkSession, data_dir: str, root: str | None = No
                     F.coalesce("_d", "input_ng").alias("input_ng"), "calls", "no_calls", "call_rate"))
 
 
-STREAM_RUN_QUALITY_SQL = """WITH """ + __import__("genocall.plans.sql_common", fromlist=["CLEAN_CTE"]).CLEAN_CTE + """
+STREAM_RUN_QUALITY_SQL = "WITH " + CLEAN_CTE + """
 SELECT c.run_id, a.sample_id, a.input_ng, count(*) AS calls,
        count(*) FILTER (WHERE c.called = '- -') AS no_calls,
        (count(*) - count(*) FILTER (WHERE c.called = '- -'))::DOUBLE / count(*) AS call_rate

@@ -1,9 +1,10 @@
-"""Round trips: prediction files, the feature store and the streaming upsert."""
+"""Round trips: call exports, prediction files, the feature store and the streaming upsert."""
 
 import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from genocall.plans import inputs
@@ -46,3 +47,52 @@ def test_stream_upsert_resumes_and_matches_batch(spark, odd):
     q = stream_calls.read_quarantine(spark, root).count()
     from genocall.sources.calls import quarantine
     assert q == quarantine(inputs.raw_calls(spark, odd)).count()
+
+
+# Header names as the array software writes them, for a made-up export.
+EXPORT_HEADERS = {
+    "run_id": "Run ID", "sample_id": "External Sample ID", "input_ng": "DNA input NG",
+    "snp_index": "SNP Index", "snp_name": "SNP Name", "chrom": "Chr", "pos": "Position",
+    "family": "Family", "relationship": "Relationship", "allele1_ab": "Allele1 - AB",
+    "allele2_ab": "Allele2 - AB", "gc_score": "GC Score", "gt_score": "GT Score",
+    "cluster_sep": "Cluster Sep", "theta": "Theta", "r": "R", "x": "X", "y": "Y",
+    "x_raw": "X Raw", "y_raw": "Y Raw", "exported_at": "Exported At",
+}
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_call_export_round_trip_exact(spark, tiny, odd, which):
+    from genocall.sources.call_export import read_call_export
+    from genocall.sources.tables import read_table
+    data = {"tiny": tiny, "odd": odd}[which]
+    src = read_table(spark, data, "genotype_calls")
+    path = tempfile.mkdtemp(prefix="genocall-export-") + "/calls"
+    # Columns in another order than the declaration: the reader binds by name.
+    cols = list(reversed(src.columns))
+    (src.select(*[F.col(c).alias(EXPORT_HEADERS[c]) for c in cols])
+     .write.option("header", True).option("sep", "\t")
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+    back = read_call_export(spark, path)
+    assert back.schema == src.schema
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+    # Ingesting the text export gives the clean table of the Parquet input.
+    from genocall.plans.cleaning import ingest_export
+    from genocall.sources.calls import clean_calls
+    clean = ingest_export(spark, path, tempfile.mkdtemp(prefix="genocall-ingest-") + "/out")
+    want = clean_calls(src).select(*clean.columns)
+    assert clean.exceptAll(want).count() == 0 and want.exceptAll(clean).count() == 0
+
+
+def test_call_export_bad_values_become_null(spark):
+    from genocall.sources.call_export import read_call_export
+    path = tempfile.mkdtemp(prefix="genocall-export-") + "/bad.txt"
+    # A made-up two-row export: one unparsable number, one missing column (Theta).
+    with open(path, "w") as fh:
+        fh.write("SNP Name\tSample ID\tGC Score\tAllele1 - AB\tAllele2 - AB\n")
+        fh.write("rs1\t7\t0.5\t A\tB \n")
+        fh.write("rs2\tseven\tn/a\tB\tB\n")
+    rows = sorted(read_call_export(spark, path).collect(), key=lambda r: r.snp_name)
+    assert [(r.snp_name, r.sample_id, r.gc_score, r.allele1_ab, r.allele2_ab, r.theta) for r in rows] == [
+        ("rs1", 7, 0.5, " A", "B ", None), ("rs2", None, None, "B", "B", None)]
