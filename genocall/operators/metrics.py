@@ -219,6 +219,50 @@ def locus_accuracy(pairs: DataFrame) -> DataFrame:
             .withColumn("accuracy", F.col("correct") / F.col("rows")))
 
 
+def chip_position_effects(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Accuracy of the array's call per chip slot and dose.
+
+    Pairs are first reduced to one row per run (rows, correct), so the join
+    with the scan table pairs two per-run tables and never moves call rows.
+    Slot and dose come from the scan table; a run missing there has null
+    slot and dose. ``mean_run_accuracy`` weighs every scan equally, so one
+    large run cannot hide a slot effect.
+    """
+    per_run = (pairs.groupBy("run_id")
+               .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_correct").alias("correct")))
+    slots = runs.select("run_id", F.trim("chip_position").alias("chip_position"), "input_ng")
+    joined = per_run.join(slots, "run_id", "left")
+    return (joined.groupBy("chip_position", "input_ng")
+            .agg(F.count(F.lit(1)).alias("runs"), F.sum("rows").alias("rows"),
+                 F.sum("correct").alias("correct"),
+                 F.avg(F.col("correct") / F.col("rows")).alias("mean_run_accuracy"))
+            .withColumn("accuracy", F.col("correct") / F.col("rows")))
+
+
+def locus_dropout_by_dose(pairs: DataFrame, majority: float = 0.5) -> DataFrame:
+    """Per locus, the highest dose at which the array's call is wrong for
+    most of the pairs (accuracy below ``1 - majority``), null when none is.
+
+    Going down the titration, that is the dose where the locus first fails,
+    which flags loci that fail early. Also: doses seen, failing doses, the
+    accuracy at the dropout dose and the worst accuracy over all doses.
+    The first aggregate is per locus and dose (partial aggregation before
+    the shuffle); the second works on that small table.
+    """
+    per_dose = (pairs.groupBy("snp_index", "input_ng")
+                .agg(F.min("snp_name").alias("snp_name"), F.min("chrom").alias("chrom"),
+                     F.count(F.lit(1)).alias("rows"), F.count_if("is_correct").alias("correct"))
+                .withColumn("accuracy", F.col("correct") / F.col("rows")))
+    failing = F.col("accuracy") < F.lit(1.0 - majority)
+    fail_dose = F.when(failing, F.col("input_ng"))
+    return (per_dose.groupBy("snp_index")
+            .agg(F.min("snp_name").alias("snp_name"), F.min("chrom").alias("chrom"),
+                 F.count(F.lit(1)).alias("doses"), F.count_if(failing).alias("failing_doses"),
+                 F.max(fail_dose).alias("dropout_ng"),
+                 F.max_by("accuracy", fail_dose).alias("dropout_accuracy"),
+                 F.min("accuracy").alias("worst_accuracy")))
+
+
 def dose_accuracy_curve(scored: DataFrame) -> DataFrame:
     """Per model and dose over the given people: array and model accuracy."""
     return (scored.groupBy("model", "input_ng")

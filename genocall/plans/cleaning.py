@@ -154,6 +154,29 @@ SELECT grid.input_ng, grid.is_correct, grid.bin,
 FROM grid LEFT JOIN c USING (input_ng, is_correct, bin)"""
 
 
+CHIP_POSITION_EFFECTS_SQL = f"""WITH {PAIRS_CTE},
+r AS (SELECT run_id, count(*) AS rows, count(*) FILTER (WHERE is_correct) AS correct
+      FROM pairs GROUP BY run_id)
+SELECT trim(a.chip_position) AS chip_position, a.input_ng, count(*) AS runs,
+       sum(r.rows)::BIGINT AS rows, sum(r.correct)::BIGINT AS correct,
+       avg(r.correct::DOUBLE / r.rows) AS mean_run_accuracy,
+       sum(r.correct)::DOUBLE / sum(r.rows) AS accuracy
+FROM r LEFT JOIN array_runs a USING (run_id)
+GROUP BY trim(a.chip_position), a.input_ng"""
+
+LOCUS_DROPOUT_BY_DOSE_SQL = f"""WITH {PAIRS_CTE},
+d AS (SELECT snp_index, input_ng, min(snp_name) AS snp_name, min(chrom) AS chrom,
+             count(*) FILTER (WHERE is_correct)::DOUBLE / count(*) AS accuracy
+      FROM pairs GROUP BY snp_index, input_ng),
+f AS (SELECT snp_index, max(input_ng) AS dropout_ng FROM d WHERE accuracy < 0.5 GROUP BY snp_index)
+SELECT d.snp_index, min(d.snp_name) AS snp_name, min(d.chrom) AS chrom, count(*) AS doses,
+       count(*) FILTER (WHERE d.accuracy < 0.5) AS failing_doses, any_value(f.dropout_ng) AS dropout_ng,
+       max(d.accuracy) FILTER (WHERE d.input_ng = f.dropout_ng) AS dropout_accuracy,
+       min(d.accuracy) AS worst_accuracy
+FROM d LEFT JOIN f USING (snp_index)
+GROUP BY d.snp_index"""
+
+
 # --- jobs -----------------------------------------------------------------
 
 def ingest_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -275,3 +298,16 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of call confidence for wrong and right calls at each dose."""
     return metrics.error_score_histogram(inputs.truth_pairs(spark, data_dir))
+
+
+def chip_position_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the array's call per chip slot and dose, to tell slot
+    effects apart from low-input effects."""
+    return metrics.chip_position_effects(inputs.truth_pairs(spark, data_dir),
+                                         inputs.array_runs(spark, data_dir))
+
+
+def locus_dropout_by_dose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per locus, the highest dose where the array's call is wrong for most
+    people, to flag loci that fail early in the titration."""
+    return metrics.locus_dropout_by_dose(inputs.truth_pairs(spark, data_dir))
