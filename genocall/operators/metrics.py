@@ -39,27 +39,36 @@ def two_level_accuracy(df: DataFrame, by: tuple[str, ...], right: Column) -> Dat
     return out.withColumn("accuracy", F.col("correct") / F.col("rows"))
 
 
-def label_grid(groups: DataFrame, truth: str = "truth", pred: str = "predicted") -> DataFrame:
-    """Every group crossed with the nine (truth, prediction) label cells."""
-    spark = groups.sparkSession
-    cells = spark.createDataFrame([(t, p) for t in LABELS for p in LABELS], [truth, pred])
-    return groups.crossJoin(F.broadcast(cells))
+CELL_NAMES = ("n_aa", "n_ab", "n_bb")
+
+
+def _cell(i: int, j: int) -> str:
+    return f"_c{i}{j}"
+
+
+def confusion_cells(df: DataFrame, by: tuple[str, ...], truth: str = "truth",
+                    pred: str = "predicted") -> DataFrame:
+    """One row per group with the nine (truth, prediction) counts as columns.
+
+    A single conditional aggregate: every group of ``df`` appears, and a
+    cell no row falls into is 0, so no label grid has to be joined in. Rows
+    whose truth or prediction is not a genotype count in no cell.
+    """
+    cells = [F.count_if((F.col(truth) == t) & (F.col(pred) == p)).alias(_cell(i, j))
+             for i, t in enumerate(LABELS) for j, p in enumerate(LABELS)]
+    return df.groupBy(*by).agg(*cells)
 
 
 def confusion_counts(df: DataFrame, by: tuple[str, ...], truth: str = "truth",
                      pred: str = "predicted") -> DataFrame:
-    """3 x 3 counts of truth against prediction per group, zero cells included."""
-    labelled = df.filter(F.col(truth).isin(*LABELS) & F.col(pred).isin(*LABELS))
-    counts = labelled.groupBy(*by, truth, pred).agg(F.count(F.lit(1)).alias("n"))
-    groups = df.select(*by).distinct() if by else None
-    if groups is None:
-        grid = label_grid(df.sparkSession.range(1).select(), truth, pred)
-    else:
-        grid = label_grid(groups, truth, pred)
-    keys = [*by, truth, pred]
-    return (grid.join(counts, keys, "left")
-            .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
-            .select(*keys, "n"))
+    """3 x 3 counts of truth against prediction per group, zero cells included.
+
+    Output: *by, truth, pred, n (one row per group and cell).
+    """
+    cells = confusion_cells(df, by, truth, pred)
+    rows = F.array(*[F.struct(F.lit(t).alias(truth), F.lit(p).alias(pred), F.col(_cell(i, j)).alias("n"))
+                     for i, t in enumerate(LABELS) for j, p in enumerate(LABELS)])
+    return cells.select(*by, F.explode(rows).alias("_r")).select(*by, f"_r.{truth}", f"_r.{pred}", "_r.n")
 
 
 def _safe_div(a: Column, b: Column) -> Column:
@@ -68,64 +77,56 @@ def _safe_div(a: Column, b: Column) -> Column:
 
 def report_from_confusion(conf: DataFrame, by: tuple[str, ...], truth: str = "truth",
                           pred: str = "predicted", with_cells: bool = False) -> DataFrame:
+    """The report of ``report_from_cells`` from a long confusion table
+    (*by, truth, pred, n), as ``confusion_counts`` gives."""
+    cells = [F.sum(F.when((F.col(truth) == t) & (F.col(pred) == p), F.col("n")).otherwise(0))
+             .cast("bigint").alias(_cell(i, j))
+             for i, t in enumerate(LABELS) for j, p in enumerate(LABELS)]
+    return report_from_cells(conf.groupBy(*by).agg(*cells), by, with_cells)
+
+
+def report_from_cells(cells: DataFrame, by: tuple[str, ...], with_cells: bool = False) -> DataFrame:
     """Precision, recall, F1 and support per label, plus accuracy, macro and
-    weighted averages, from the zero-filled confusion table of each group.
+    weighted averages, from the one-row-per-group table of ``confusion_cells``.
 
-    A zero denominator gives 0. Output: *by, label, precision, recall, f1,
-    support (and n_aa, n_ab, n_bb when ``with_cells``).
+    All six report rows of a group come from its one row by a single
+    explode: no second aggregate, no union. A zero denominator gives 0.
+    Output: *by, label, precision, recall, f1, support (and n_aa, n_ab,
+    n_bb, the row of the confusion matrix, when ``with_cells``).
     """
     by = _cols(by)
-    per_label = []
-    for lab in LABELS:
-        is_t, is_p = F.col(truth) == lab, F.col(pred) == lab
-        per_label += [
-            F.sum(F.when(is_t & is_p, F.col("n")).otherwise(0)).alias(f"tp_{lab}"),
-            F.sum(F.when(is_t, F.col("n")).otherwise(0)).alias(f"sup_{lab}"),
-            F.sum(F.when(is_p, F.col("n")).otherwise(0)).alias(f"pp_{lab}"),
-        ]
-        for j, other in enumerate(LABELS):
-            per_label.append(F.sum(F.when(is_t & (F.col(pred) == other), F.col("n")).otherwise(0))
-                             .alias(f"c_{lab}_{j}"))
-    g = conf.groupBy(*by).agg(F.sum("n").alias("total"), *per_label)
-    rows = []
-    for lab in LABELS:
-        tp, sup, pp = F.col(f"tp_{lab}"), F.col(f"sup_{lab}"), F.col(f"pp_{lab}")
-        precision = _safe_div(tp, pp)
-        recall = _safe_div(tp, sup)
-        rows.append(F.struct(F.lit(lab).alias("label"), precision.alias("precision"),
-                             recall.alias("recall"),
-                             _safe_div(2 * precision * recall, precision + recall).alias("f1"),
-                             sup.cast("bigint").alias("support"),
-                             *[F.col(f"c_{lab}_{j}").cast("bigint").alias(n)
-                               for j, n in enumerate(("n_aa", "n_ab", "n_bb"))]))
-    tp_all = reduce(lambda a, b: a + b, [F.col(f"tp_{lab}") for lab in LABELS])
-    exploded = (g.select(*by, "total", tp_all.alias("tp_all"), F.explode(F.array(*rows)).alias("r"))
-                .select(*by, "total", "tp_all", "r.*"))
-    totals = (exploded.groupBy(*by)
-              .agg(F.first("total").alias("total"),
-                   F.avg("precision").alias("m_p"), F.avg("recall").alias("m_r"),
-                   F.avg("f1").alias("m_f"),
-                   F.sum(F.col("precision") * F.col("support")).alias("w_p"),
-                   F.sum(F.col("recall") * F.col("support")).alias("w_r"),
-                   F.sum(F.col("f1") * F.col("support")).alias("w_f"),
-                   F.first("tp_all").alias("tp_all")))
-    total = F.col("total")
-    null_cells = [F.lit(None).cast("bigint").alias(n) for n in ("n_aa", "n_ab", "n_bb")]
-    acc = _safe_div(F.col("tp_all"), total)
-    summary = totals.select(*by, F.explode(F.array(
-        F.struct(F.lit("accuracy").alias("label"), acc.alias("precision"), acc.alias("recall"),
-                 acc.alias("f1"), total.cast("bigint").alias("support"), *null_cells),
-        F.struct(F.lit("macro avg").alias("label"), F.col("m_p").alias("precision"),
-                 F.col("m_r").alias("recall"), F.col("m_f").alias("f1"),
-                 total.cast("bigint").alias("support"), *null_cells),
-        F.struct(F.lit("weighted avg").alias("label"), _safe_div(F.col("w_p"), total).alias("precision"),
-                 _safe_div(F.col("w_r"), total).alias("recall"),
-                 _safe_div(F.col("w_f"), total).alias("f1"),
-                 total.cast("bigint").alias("support"), *null_cells),
-    )).alias("r")).select(*by, "r.*")
-    out = exploded.drop("total", "tp_all").unionByName(summary)
+    k = range(len(LABELS))
+    c = {(i, j): F.col(_cell(i, j)) for i in k for j in k}
+    total = reduce(lambda a, b: a + b, [c[i, j] for i in k for j in k])
+    tp_all = reduce(lambda a, b: a + b, [c[i, i] for i in k])
+    support = [reduce(lambda a, b: a + b, [c[i, j] for j in k]) for i in k]
+    predicted = [reduce(lambda a, b: a + b, [c[j, i] for j in k]) for i in k]
+    precision = [_safe_div(c[i, i], predicted[i]) for i in k]
+    recall = [_safe_div(c[i, i], support[i]) for i in k]
+    f1 = [_safe_div(2 * precision[i] * recall[i], precision[i] + recall[i]) for i in k]
+
+    def row(label, p, r, f, sup, cells_of_row):
+        return F.struct(F.lit(label).alias("label"), p.alias("precision"), r.alias("recall"),
+                        f.alias("f1"), sup.cast("bigint").alias("support"),
+                        *[v.cast("bigint").alias(n) for v, n in zip(cells_of_row, CELL_NAMES)])
+
+    nulls = [F.lit(None)] * len(CELL_NAMES)
+    acc = _safe_div(tp_all, total)
+
+    def mean(xs):
+        return reduce(lambda a, b: a + b, xs) / F.lit(float(len(xs)))
+
+    def weighted(xs):
+        return _safe_div(reduce(lambda a, b: a + b, [x * s for x, s in zip(xs, support)]), total)
+
+    rows = [row(lab, precision[i], recall[i], f1[i], support[i], [c[i, j] for j in k])
+            for i, lab in enumerate(LABELS)]
+    rows += [row("accuracy", acc, acc, acc, total, nulls),
+             row("macro avg", mean(precision), mean(recall), mean(f1), total, nulls),
+             row("weighted avg", weighted(precision), weighted(recall), weighted(f1), total, nulls)]
+    out = cells.select(*by, F.explode(F.array(*rows)).alias("_r")).select(*by, "_r.*")
     if not with_cells:
-        out = out.drop("n_aa", "n_ab", "n_bb")
+        out = out.drop(*CELL_NAMES)
     return out
 
 

@@ -120,8 +120,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support for both callers per person and dose."""
     rows = caller_rows(inputs.scored_pairs(spark, data_dir))
     by = ("model", "caller", "sample_id", "input_ng")
-    return metrics.report_from_confusion(metrics.confusion_counts(rows, by, "truth", "call"), by,
-                                         "truth", "call")
+    return metrics.report_from_cells(metrics.confusion_cells(rows, by, "truth", "call"), by)
 
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
