@@ -220,26 +220,38 @@ def locus_accuracy(pairs: DataFrame) -> DataFrame:
             .withColumn("accuracy", F.col("correct") / F.col("rows")))
 
 
-def chip_position_effects(pairs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Accuracy of the array's call per chip slot and dose.
-
-    Pairs are first reduced to one row per run (rows, correct), so the join
-    with the scan table pairs two per-run tables and never moves call rows.
-    Slot and dose come from the scan table; a run missing there has null
-    slot and dose. ``mean_run_accuracy`` weighs every scan equally, so one
-    large run cannot hide a slot effect.
+def accuracy_by_run_attribute(pairs: DataFrame, runs: DataFrame, attribute: str) -> DataFrame:
+    """Accuracy of the array's call per value of a scan attribute and dose.
+
+    ``attribute`` is a text column of the scan table (chip slot, software
+    version), compared with surrounding spaces trimmed. Pairs are first
+    reduced to one row per run (rows, correct), so the join with the scan
+    table pairs two per-run tables and never moves call rows. Attribute and
+    dose come from the scan table; a run missing there has null attribute
+    and dose. ``mean_run_accuracy`` weighs every scan equally, so one large
+    run cannot hide an effect.
     """
     per_run = (pairs.groupBy("run_id")
                .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_correct").alias("correct")))
-    slots = runs.select("run_id", F.trim("chip_position").alias("chip_position"), "input_ng")
-    joined = per_run.join(slots, "run_id", "left")
-    return (joined.groupBy("chip_position", "input_ng")
+    attrs = runs.select("run_id", F.trim(attribute).alias(attribute), "input_ng")
+    joined = per_run.join(attrs, "run_id", "left")
+    return (joined.groupBy(attribute, "input_ng")
             .agg(F.count(F.lit(1)).alias("runs"), F.sum("rows").alias("rows"),
                  F.sum("correct").alias("correct"),
                  F.avg(F.col("correct") / F.col("rows")).alias("mean_run_accuracy"))
             .withColumn("accuracy", F.col("correct") / F.col("rows")))
 
 
+def chip_position_effects(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Accuracy of the array's call per chip slot and dose."""
+    return accuracy_by_run_attribute(pairs, runs, "chip_position")
+
+
+def software_version_effects(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Accuracy of the array's call per exporting software version and dose."""
+    return accuracy_by_run_attribute(pairs, runs, "software_version")
+
+
 def locus_dropout_by_dose(pairs: DataFrame, majority: float = 0.5) -> DataFrame:
     """Per locus, the highest dose at which the array's call is wrong for
     most of the pairs (accuracy below ``1 - majority``), null when none is.

@@ -154,15 +154,21 @@ SELECT grid.input_ng, grid.is_correct, grid.bin,
 FROM grid LEFT JOIN c USING (input_ng, is_correct, bin)"""
 
 
-CHIP_POSITION_EFFECTS_SQL = f"""WITH {PAIRS_CTE},
+def _run_attribute_sql(attribute: str) -> str:
+    return f"""WITH {PAIRS_CTE},
 r AS (SELECT run_id, count(*) AS rows, count(*) FILTER (WHERE is_correct) AS correct
       FROM pairs GROUP BY run_id)
-SELECT trim(a.chip_position) AS chip_position, a.input_ng, count(*) AS runs,
+SELECT trim(a.{attribute}) AS {attribute}, a.input_ng, count(*) AS runs,
        sum(r.rows)::BIGINT AS rows, sum(r.correct)::BIGINT AS correct,
        avg(r.correct::DOUBLE / r.rows) AS mean_run_accuracy,
        sum(r.correct)::DOUBLE / sum(r.rows) AS accuracy
 FROM r LEFT JOIN array_runs a USING (run_id)
-GROUP BY trim(a.chip_position), a.input_ng"""
+GROUP BY trim(a.{attribute}), a.input_ng"""
+
+
+CHIP_POSITION_EFFECTS_SQL = _run_attribute_sql("chip_position")
+
+SOFTWARE_VERSION_EFFECTS_SQL = _run_attribute_sql("software_version")
 
 LOCUS_DROPOUT_BY_DOSE_SQL = f"""WITH {PAIRS_CTE},
 d AS (SELECT snp_index, input_ng, min(snp_name) AS snp_name, min(chrom) AS chrom,
@@ -311,3 +317,10 @@ def locus_dropout_by_dose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per locus, the highest dose where the array's call is wrong for most
     people, to flag loci that fail early in the titration."""
     return metrics.locus_dropout_by_dose(inputs.truth_pairs(spark, data_dir))
+
+
+def software_version_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the array's call per exporting software version and dose,
+    to check that a software change does not shift call quality."""
+    return metrics.software_version_effects(inputs.truth_pairs(spark, data_dir),
+                                            inputs.array_runs(spark, data_dir))
