@@ -29,16 +29,16 @@ def clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean call table, written once per input and read back after."""
     from genocall.sources.store import stored_table
     name, paths, parts, schema, cols = _clean_store_args(data_dir)
-    return stored_table(spark, name, paths, lambda: call_src.clean_calls(raw_calls(spark, data_dir)),
-                        parts, schema, cols)
+    return stored_table(spark, name, paths, lambda: call_src.clean_calls(raw_calls(spark, data_dir), by_run=True),
+                        parts, schema, cols, clustered=True)
 
 
 def publish_clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw exports now and make the result the stored clean table."""
     from genocall.sources.store import publish_table
     name, paths, parts, schema, cols = _clean_store_args(data_dir)
-    return publish_table(spark, name, paths, call_src.clean_calls(raw_calls(spark, data_dir)),
-                         parts, schema, cols)
+    return publish_table(spark, name, paths, call_src.clean_calls(raw_calls(spark, data_dir), by_run=True),
+                         parts, schema, cols, clustered=True)
 
 
 def usable_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ def valid_calls(raw: DataFrame) -> DataFrame:
     return out.withColumns(cleaned).select(*CLEAN_CALL_COLUMNS)
 
 
-def latest_per_key(calls: DataFrame, key: tuple[str, ...] = ("run_id", "snp_index")) -> DataFrame:
+def latest_per_key(calls: DataFrame, key: tuple[str, ...] = ("run_id", "snp_index"),
+                   cluster_by: tuple[str, ...] = ()) -> DataFrame:
     """One row per key: latest exported_at, then highest gc_score (nulls
     last), then smallest called.
 
@@ -71,6 +72,9 @@ def latest_per_key(calls: DataFrame, key: tuple[str, ...] = ("run_id", "snp_inde
     the shuffle; a row number over the key shuffles each row once and sorts
     only within the post-shuffle tasks. Key groups are a run's exports of
     one locus, a handful of rows at most, so no group is ever large.
+
+    ``cluster_by`` (a prefix of ``key``) shuffles by those columns instead;
+    the window accepts that clustering, so there is still one shuffle.
     """
     others = [c for c in calls.columns if c not in key]
     # Rows equal on the rules above are interchangeable; the largest of the
@@ -79,13 +83,21 @@ def latest_per_key(calls: DataFrame, key: tuple[str, ...] = ("run_id", "snp_inde
     order = [F.col("exported_at").desc(), F.col("gc_score").desc_nulls_last(),
              F.col("called").asc(), *[F.col(c).desc_nulls_last() for c in rest]]
     w = Window.partitionBy(*key).orderBy(*order)
+    if cluster_by:
+        calls = calls.repartition(*[F.col(c) for c in cluster_by])
     return (calls.withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1).select(*calls.columns))
 
 
-def clean_calls(raw: DataFrame) -> DataFrame:
-    """The clean call table: valid rows, one per (run_id, snp_index)."""
-    return latest_per_key(valid_calls(raw))
+def clean_calls(raw: DataFrame, by_run: bool = False) -> DataFrame:
+    """The clean call table: valid rows, one per (run_id, snp_index).
+
+    ``by_run`` clusters the result by run: every run lands whole in one
+    task. A run is one scan of one person at one dose with one row per
+    locus, so runs are of equal size and no task is skewed, and a write
+    partitioned by person and dose then needs no shuffle of its own.
+    """
+    return latest_per_key(valid_calls(raw), cluster_by=("run_id",) if by_run else ())
 
 
 def clean_schema():

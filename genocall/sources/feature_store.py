@@ -74,16 +74,19 @@ def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") ->
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: tuple[str, ...],
-                      mode: str = "overwrite", fmt: str = "parquet", **options) -> None:
+                      mode: str = "overwrite", fmt: str = "parquet", clustered: bool = False,
+                      **options) -> None:
     """Write ``df`` partitioned by ``partition_cols``.
 
     A ``rebalance`` hint on the partition columns lets adaptive execution
     size the write tasks from the shuffle's real statistics: a hot partition
     value (the control person) is split over several tasks and files, and
     small values are packed together, so the file count follows the data
-    size instead of the number of values.
+    size instead of the number of values. ``clustered`` says each task of
+    ``df`` already holds few partition values (rows clustered by a key that
+    determines them), so the write goes without that extra shuffle.
     """
-    writer_df = df.hint("rebalance", *partition_cols) if partition_cols else df
+    writer_df = df.hint("rebalance", *partition_cols) if partition_cols and not clustered else df
     w = writer_df.write.mode(mode).format(fmt).options(**options)
     if partition_cols:
         w = w.partitionBy(*partition_cols)
