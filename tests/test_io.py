@@ -96,3 +96,20 @@ def test_call_export_bad_values_become_null(spark):
     rows = sorted(read_call_export(spark, path).collect(), key=lambda r: r.snp_name)
     assert [(r.snp_name, r.sample_id, r.gc_score, r.allele1_ab, r.allele2_ab, r.theta) for r in rows] == [
         ("rs1", 7, 0.5, " A", "B ", None), ("rs2", None, None, "B", "B", None)]
+
+
+def test_scoring_new_runs_is_incremental(spark, tiny):
+    from genocall.plans.scoring import SCORED_RUN_COLUMNS, completed_batches, saved_model, score_runs
+    from genocall.plans.study import study
+    test = study(spark, tiny).test
+    model = saved_model(spark, tiny)
+    root = tempfile.mkdtemp(prefix="genocall-scored-") + "/runs"
+    some = test.select("sample_id", "input_ng").distinct().orderBy("sample_id", "input_ng").limit(2)
+    first = score_runs(model, test.join(some, ["sample_id", "input_ng"], "left_semi"), root)
+    assert first.select("sample_id", "input_ng").distinct().count() == 2
+    everything = score_runs(model, test, root)
+    again = score_runs(model, test, root)
+    want = model.transform(test).select(*SCORED_RUN_COLUMNS)
+    for got in (everything, again):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert len(completed_batches(spark, root)) == 2
