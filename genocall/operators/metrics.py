@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genocall.schema import LABELS, PROB_COLS
+from genocall.session import bounded_broadcast
 
 
 def _cols(by) -> list[str]:
@@ -192,8 +193,9 @@ def error_score_histogram(pairs: DataFrame, bins: int = 10, value: str = "gc_sco
 
 
 def bounded_broadcast_ranges(ranges: DataFrame) -> DataFrame:
-    # One row per (dose, correctness): a handful of rows by construction.
-    return F.broadcast(ranges)
+    """One row per (dose, correctness); doses are not a fixed list, so the
+    table is counted before it is broadcast."""
+    return bounded_broadcast(ranges)
 
 
 def reliability_curve(scored: DataFrame, by: tuple[str, ...] = ("model", "sample_id", "input_ng"),
@@ -287,13 +289,14 @@ def dose_accuracy_curve(scored: DataFrame) -> DataFrame:
 
 def majority_baseline(pairs: DataFrame, sides: DataFrame) -> DataFrame:
     """Accuracy of always predicting the training people's most frequent truth."""
-    train = pairs.join(F.broadcast(sides.filter(F.col("side") == "train").select("sample_id")),
+    # Person lists grow with the number of people: counted before broadcast.
+    train = pairs.join(bounded_broadcast(sides.filter(F.col("side") == "train").select("sample_id")),
                        "sample_id", "left_semi")
     order = F.when(F.col("truth") == LABELS[0], 0).when(F.col("truth") == LABELS[1], 1).otherwise(2)
     majority = (train.filter(F.col("truth").isin(*LABELS)).groupBy("truth")
                 .agg(F.count(F.lit(1)).alias("n"))
                 .agg(F.max_by("truth", F.struct(F.col("n"), -order)).alias("majority")))
-    test = pairs.join(F.broadcast(sides.filter(F.col("side") == "test").select("sample_id")),
+    test = pairs.join(bounded_broadcast(sides.filter(F.col("side") == "test").select("sample_id")),
                       "sample_id", "left_semi")
     return (test.crossJoin(F.broadcast(majority))
             .groupBy("sample_id", "input_ng", "majority")

@@ -38,7 +38,8 @@ def holdout_sides(pairs: DataFrame, sheet: DataFrame) -> DataFrame:
 def on_side(df: DataFrame, sides: DataFrame, side: str) -> DataFrame:
     """Rows of samples on one side (a semi join with the small sides table)."""
     chosen = sides.filter(F.col("side") == side).select("sample_id")
-    return df.join(F.broadcast(chosen), "sample_id", "left_semi")
+    # One row per person; people grow with the data, so the list is counted first.
+    return df.join(bounded_broadcast(chosen), "sample_id", "left_semi")
 
 
 def assign_folds(counts: list[tuple[int, int]], k: int) -> list[tuple[int, int, int]]:
