@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from genocall.operators.ranking import random_positions, uniform_hash, unit_interval
 from genocall.schema import PAIR_KEY
-from genocall.session import bounded_broadcast
+from genocall.session import BROADCAST_MAX_ROWS, bounded_broadcast
 
 
 def latest_sheet(sheet: DataFrame) -> DataFrame:
@@ -35,11 +35,19 @@ def holdout_sides(pairs: DataFrame, sheet: DataFrame) -> DataFrame:
     return counts.join(s, "sample_id", "left").select("sample_id", side.alias("side"), "rows")
 
 
-def on_side(df: DataFrame, sides: DataFrame, side: str) -> DataFrame:
-    """Rows of samples on one side (a semi join with the small sides table)."""
+def on_side(df: DataFrame, sides: DataFrame, side: str, sides_rows: int | None = None) -> DataFrame:
+    """Rows of samples on one side (a semi join with the small sides table).
+
+    The side's person list grows with the number of people, so it is
+    broadcast only under a proven bound: ``sides_rows``, the row count of
+    the whole sides table when the caller has it, else a count of the list.
+    """
     chosen = sides.filter(F.col("side") == side).select("sample_id")
-    # One row per person; people grow with the data, so the list is counted first.
-    return df.join(bounded_broadcast(chosen), "sample_id", "left_semi")
+    if sides_rows is not None and sides_rows <= BROADCAST_MAX_ROWS:
+        small = F.broadcast(chosen)
+    else:
+        small = bounded_broadcast(chosen)
+    return df.join(small, "sample_id", "left_semi")
 
 
 def assign_folds(counts: list[tuple[int, int]], k: int) -> list[tuple[int, int, int]]:

@@ -27,13 +27,20 @@ class Study:
     sides: DataFrame
     inputs: list[str] | None = None
 
+    @property
+    def sides_rows(self) -> int:
+        """Rows of the sides table (one per person), counted once."""
+        if "_sides_rows" not in self.__dict__:
+            self.__dict__["_sides_rows"] = self.sides.count()
+        return self.__dict__["_sides_rows"]
+
     @property
     def train(self) -> DataFrame:
-        return smp.on_side(self.features, self.sides, "train")
+        return smp.on_side(self.features, self.sides, "train", self.sides_rows)
 
     @property
     def test(self) -> DataFrame:
-        return smp.on_side(self.features, self.sides, "test")
+        return smp.on_side(self.features, self.sides, "test", self.sides_rows)
 
     def folds(self, k: int) -> DataFrame:
         return smp.group_kfold(self.sides, k)

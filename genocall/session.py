@@ -86,7 +86,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+# Largest row count of a table that joins as a broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Return ``small`` marked for broadcast if it really has few rows.
 
     ``small`` is an aggregate (one row per run, class or fold). It is
