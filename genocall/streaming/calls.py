@@ -3,8 +3,9 @@
 Every micro-batch is handled by ``foreachBatch``:
 
 * invalid rows go to ``quarantine/batch=<id>``;
-* valid rows, reduced to the latest export per (run_id, snp_index) within
-  the batch, go to ``changes/batch=<id>``;
+* valid rows, normalised, go to ``changes/batch=<id>`` as they arrive (no
+  shuffle: repeats are a fraction of a percent, so reducing them per batch
+  would cost a shuffle and save almost nothing);
 * for stream_run_quality, the runs the batch touched get fresh counts in
   ``run_quality/batch=<id>``.
 
@@ -73,7 +74,7 @@ def _handler(root: str, with_run_quality: bool):
         spark = batch.sparkSession
         batch = batch.persist()
         _write_batch(call_src.quarantine(batch), f"{root}/quarantine/batch={batch_id}")
-        _write_batch(call_src.clean_calls(batch), f"{root}/changes/batch={batch_id}")
+        _write_batch(call_src.valid_calls(batch), f"{root}/changes/batch={batch_id}")
         if with_run_quality:
             touched = batch.select("run_id").distinct()
             clean = read_clean(spark, root).join(bounded_broadcast(touched), "run_id", "left_semi")
