@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,10 @@ class Study:
     sides: DataFrame
     inputs: list[str] | None = None
 
-    @property
+    @cached_property
     def sides_rows(self) -> int:
         """Rows of the sides table (one per person), counted once."""
-        if "_sides_rows" not in self.__dict__:
-            self.__dict__["_sides_rows"] = self.sides.count()
-        return self.__dict__["_sides_rows"]
+        return self.sides.count()
 
     @property
     def train(self) -> DataFrame:
