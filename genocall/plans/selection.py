@@ -153,6 +153,9 @@ def titration_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     pairs = cut_lineage(on_side(inputs.truth_pairs(spark, data_dir), sides, "test"))
     from genocall.models.standin import stand_in_scores
     tables = titration_tables(pairs, cut_lineage(stand_in_scores(pairs)))
+    # The summary is both written and returned: materialise it once (a row
+    # per person, dose, setting and label) so the caller's action reads it.
+    tables["summary"] = cut_lineage(tables["summary"])
     write_titration(tables, out_dir or fresh_work_path(spark, "titration"))
     return tables["summary"]
 
