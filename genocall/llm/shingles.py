@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -36,22 +38,40 @@ def _powers(base: int, n: int) -> np.ndarray:
 _powers_of = {0: (_powers(_BASE, 1), _powers(_INVERSE, 1))}
 
 
+def slices(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of texts of about ``SLICE`` bytes, one text at least, as (first, stop)."""
+    row = 0
+    while row < len(bounds) - 1:
+        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE, "right")) - 1)
+        yield row, stop
+        row = stop
+
+
 def word_hashes(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A hash of each word (A-Z lower-cased), the bounds of each text's words, and where words start."""
+    hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for row, stop in slices(bounds):
+        part, at = _hash_words(raw[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row])
+        hashes.append(part)
+        places.append(at + bounds[row])
+    places = np.concatenate(places)
+    return np.concatenate(hashes), np.searchsorted(places, bounds), places
+
+
+def _hash_words(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers_of[0][0]) < len(raw):
         _powers_of[0] = _powers(_BASE, max(len(raw), SLICE)), _powers(_INVERSE, max(len(raw), SLICE))
     up, down = _powers_of[0]
     values = _BYTE[raw]
-    inside = values != 0
-    starts = inside.copy()
+    starts = values != 0
+    inside = starts.copy()
     starts[1:] &= ~inside[:-1]
     firsts = bounds[:-1][bounds[:-1] < len(raw)]
     starts[firsts] = inside[firsts]
     places = np.flatnonzero(starts)
     if not len(places):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64), places
-    sums = np.add.reduceat(values * up[:len(raw)], places)
-    return mix(sums * down[places]), np.searchsorted(places, bounds), places
+        return np.zeros(0, np.uint64), places
+    return mix(np.add.reduceat(values * up[:len(raw)], places) * down[places]), places
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -60,9 +80,8 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     All words of a shorter text make one shingle; a text without words has none.
     """
     raw, bounds = text_bytes(texts)
-    sets, row = [], 0
-    while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE, "right")) - 1)
+    sets = []
+    for row, stop in slices(bounds):
         words, at, _ = word_hashes(raw[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row])
         padded = np.append(words, np.zeros(SHINGLE - 1, np.uint64))
         hashes = mix(sum(padded[i:i + len(words)] * _PLACE[i] for i in range(SHINGLE)) if len(words) else words)
@@ -73,5 +92,4 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
                 sets.append(mix(np.sum(words[first:last] * _PLACE[:last - first], keepdims=True) + np.uint64(last - first)))
             else:
                 sets.append(np.zeros(0, np.uint64))
-        row = stop
     return sets
