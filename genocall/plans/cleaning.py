@@ -218,8 +218,14 @@ def _write_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFram
 
 
 def quarantine_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows failing validation, with the first rule each breaks."""
-    return call_src.quarantine(inputs.raw_calls(spark, data_dir))
+    """Raw rows failing validation, with the first rule each breaks.
+
+    They are written to a ``quarantine`` table of their own among the runs in
+    the work folder, and read back from it.
+    """
+    path = fresh_work_path(spark, "quarantine")
+    call_src.quarantine(inputs.raw_calls(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def truth_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

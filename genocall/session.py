@@ -50,9 +50,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if current:
+        # Spark checkpoints in a new subfolder each session; tables that a
+        # later session should find lie in the configured folder itself.
+        return (configured or current).rstrip("/")
     if not configured:
         try:
             configured = spark.conf.get("spark.checkpoint.dir")
@@ -63,7 +65,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running genocall jobs")
         configured = tempfile.mkdtemp(prefix="genocall-ckpt-")
     sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    named = sc.getConf().get("spark.checkpoint.dir", None)
+    return (named or sc.getCheckpointDir() or configured).rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
