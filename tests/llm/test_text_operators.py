@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from genocall.llm import decontaminate, language_model, licenses, lines, near_duplicates, packing, personal_data, quality, shards
+from genocall.llm import decontaminate, language_model, licenses, lines, near_duplicates, packing, personal_data, quality, repeats, shards
 from genocall.llm.components import connected_components
 from genocall.llm.subwords import subwords
 from genocall.llm.text import with_row_key
@@ -60,7 +60,7 @@ def empty(spark, tmp_path_factory):
 
 REPORTS = [quality.quality_report, personal_data.personal_data_report, shards.shard_plan, lines.line_dedup_report,
            language_model.score_documents, licenses.license_report, packing.pack_documents,
-           near_duplicates.near_duplicate_report, decontaminate.contamination_report]
+           near_duplicates.near_duplicate_report, decontaminate.contamination_report, repeats.repeat_report]
 
 
 @pytest.mark.parametrize("report", REPORTS)
@@ -204,11 +204,44 @@ def test_benchmark_passages(spark, folder):
         assert row.items_sha256 == hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
 
 
+def without_repeats(rows):
+    """Brute force: (id, bytes, removed bytes, removed runs, hash of the rest) of each (id, text)."""
+    size, first = repeats.LENGTH, {}
+    texts = [(i, (text or "").encode()) for i, text in rows]
+    for i, raw in texts:
+        for j in range(len(raw) - size + 1):
+            first[raw[j:j + size]] = min(i, first.get(raw[j:j + size], i))
+    for i, raw in texts:
+        gone = bytearray(len(raw))
+        for j in range(len(raw) - size + 1):
+            if first[raw[j:j + size]] < i:
+                gone[j:j + size] = b"\1" * size
+        runs = len(re.findall(b"\1+", gone))
+        yield i, len(raw), sum(gone), runs, hashlib.sha256(bytes(b for b, out in zip(raw, gone) if not out)).hexdigest()
+
+
+def test_repeated_passages_go_from_later_documents(spark, folder):
+    assert sorted(map(tuple, repeats.repeat_report(spark, folder).collect())) == sorted(without_repeats(enumerate(TEXTS)))
+
+
+def test_repeats_of_every_length_and_repeated_ids(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    letters = lambda n: "".join(rng.choice(list("abé "), n))
+    source = letters(400)
+    rows = [(5, source), (5, source[:200]), (7, "a" * 300), (8, "a" * 49), (9, "b" + "a" * 50)]
+    for i in range(60):
+        start, size = rng.integers(0, 300), rng.integers(30, 70)
+        rows.append((int(rng.integers(0, 40)), letters(rng.integers(0, 60)) + source[start:start + size] + letters(rng.integers(0, 60))))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(map(tuple, repeats.repeat_report(spark, str(tmp_path)).collect())) == sorted(without_repeats(rows))
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, BODY), (None, BODY), (None, None), (3, BODY), (3, "other text"), (3, BODY)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert lines.drop_shared_lines(docs).count() == len(rows)
     assert near_duplicates.near_duplicates(with_row_key(docs)).where("component IS NULL").isEmpty()
+    assert repeats.remove_repeats(docs).count() == len(rows)
     benchmark = spark.createDataFrame([(None, PASSAGE)], "item_id long, text string")
     assert decontaminate.contamination(docs, benchmark).count() == len(rows)
 
