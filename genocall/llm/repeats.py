@@ -11,7 +11,7 @@ and only what starts like a suffix of another document is compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -33,8 +33,24 @@ BATCH = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(50).integers(1, 2 ** 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-#: A mark holds 27 bits of its text's hash, the first string's place and, in 5 bits, how many follow.
-_COUNT_BITS, _TEXT_SHIFT, _TEXT_BITS = 5, 36, 27
+#: Bytes on either side of an anchor that strings are first compared by; each string holds one of the two sides.
+SIDE = (LENGTH - ANCHOR) // 2
+
+
+def marks_of(tag: np.ndarray | int, first: np.ndarray, offset: np.ndarray | int, count: np.ndarray | int) -> np.ndarray:
+    """A run of strings in one number: 22 bits of its text's hash, the first string's place, the anchor's offset, the count."""
+    return (tag << 41) | (first << 10) | (offset << 5) | (count - 1)
+
+
+def runs_of(marks: pa.ListScalar, row_text: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First places, offsets and counts of the marks that belong to the text with hash ``row_text``."""
+    values = np.sort(marks.values.to_numpy()) if marks.is_valid else np.zeros(0, np.int64)
+    values = values[values >> 41 == tag_of(row_text)]
+    return values >> 10 & 0x7FFFFFFF, values >> 5 & 31, (values & 31) + 1
+
+
+def tag_of(row_text: np.ndarray | int) -> np.ndarray | int:
+    return row_text & 0x3FFFFF
 
 
 class Strings:
@@ -53,10 +69,11 @@ def anchored(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of ``LENGTH``-byte strings that have the same anchor, in texts that lie end to end in ``raw``.
 
     Returns each run's text, the hash of its anchor, the hash of all its bytes,
-    the place of its first string in the text, and its number of strings.
+    the place of its first string in the text, the anchor's offset from there,
+    and its number of strings.
     """
     if len(raw) < LENGTH:
-        return tuple(np.zeros(0, kind) for kind in (np.int64, np.uint64, np.uint64, np.int64, np.int64))
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.uint64, np.uint64, np.int64, np.int64, np.int64))
     strings = Strings(raw)
     hashes = strings.hashes(np.arange(len(raw) - ANCHOR + 1), ANCHOR)
     least = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
@@ -73,11 +90,7 @@ def anchored(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(np.diff(anchor, prepend=-1))
     first, count = places[starts], np.diff(np.append(starts, len(places)))
     text = np.searchsorted(bounds, first, "right") - 1
-    return text, hashes[anchor[starts]], strings.hashes(first, count + LENGTH - 1), first - bounds[text], count
-
-
-def _tag(row_text: np.ndarray) -> np.ndarray:
-    return row_text & ((1 << _TEXT_BITS) - 1)
+    return text, hashes[anchor[starts]], strings.hashes(first, count + LENGTH - 1), first - bounds[text], anchor[starts] - first, count
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
@@ -105,8 +118,8 @@ def _suffixes(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, tags = (batch.column(name).to_numpy() for name in ("row_id", "row_text"))
-            for text, anchor, content, first, count in _runs(batch):
-                mark = (_tag(tags[text]) << _TEXT_SHIFT) | (first << _COUNT_BITS) | (count - 1)
+            for text, anchor, content, first, offset, count in _runs(batch):
+                mark = marks_of(tag_of(tags[text]), first, offset, count)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (ids[text], anchor.view(np.int64), content.view(np.int64), mark)], ["row_id", "anchor", "content", "mark"])
 
@@ -137,18 +150,37 @@ class SuffixLevels:
         return self._merge([array for array in self.levels if array is not None]).where("docs > 1").select("anchor")
 
 
-def _strings_at(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """The hash of each marked string as ``content``, with a mark of its own."""
+Runs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _each(first: np.ndarray, offset: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, int, Runs]:
+    """Every string of some runs: places to hash, their size, and the runs they stand for."""
+    place = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+    return place, LENGTH, (place, np.zeros_like(place), np.ones_like(place))
+
+
+def _sides(first: np.ndarray, offset: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, int, Runs]:
+    """The anchor with the bytes before it, and with those after it, each for the strings that hold it."""
+    anchor, last = first + offset, first + count - 1
+    split = np.clip(anchor - SIDE, first, last + 1)  # strings from here on hold the bytes after the anchor
+    before, after = split > first, split <= last
+    place = np.concatenate([(anchor - SIDE)[before], anchor[after]])
+    begin = np.concatenate([first[before], split[after]])
+    counts = np.concatenate([(split - first)[before], (last + 1 - split)[after]])
+    return place, ANCHOR + SIDE, (begin, np.zeros_like(begin), counts)
+
+
+def _hashed(docs: DataFrame, marks: DataFrame, choose: Callable[..., tuple[np.ndarray, int, Runs]]) -> DataFrame:
+    """The hashes (``content``) of what ``choose`` picks from each marked run, with marks of their own."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, size = [], 0
             for row_id, row_text, text, marks in zip(*(batch.column(name) for name in ("row_id", "row_text", "text", "marks"))):
-                first, count, tag = _own(marks, row_text.as_py())
-                place = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+                place, length, runs = choose(*runs_of(marks, row_text.as_py()))
                 if len(place):
                     strings = Strings(np.frombuffer(text.as_buffer(), np.uint8))
-                    found.append((np.full(len(place), row_id.as_py()), strings.hashes(place, LENGTH).view(np.int64),
-                                  (tag << _TEXT_SHIFT) | (place << _COUNT_BITS)))
+                    found.append((np.full(len(place), row_id.as_py()), strings.hashes(place, length).view(np.int64),
+                                  marks_of(tag_of(row_text.as_py()), *runs)))
                     size += len(place)
                 if size > BATCH:
                     yield rows_of(found)
@@ -159,15 +191,8 @@ def _strings_at(docs: DataFrame, marks: DataFrame) -> DataFrame:
     def rows_of(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["row_id", "content", "mark"])
 
-    rows = docs.join(marks.groupBy("row_id").agg(F.collect_list("mark").alias("marks")), "row_id")
-    return rows.select("row_id", "row_text", "text", "marks").where("text IS NOT NULL").mapInArrow(find, "row_id bigint, content bigint, mark bigint")
-
-
-def _own(marks: pa.ListScalar, row_text: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """First places and counts of the marks that belong to the text with hash ``row_text``, and its tag."""
-    values, tag = np.sort(marks.values.to_numpy()) if marks.is_valid else np.zeros(0, np.int64), int(_tag(np.int64(row_text)))
-    values = values[values >> _TEXT_SHIFT == tag]
-    return (values & ((1 << _TEXT_SHIFT) - 1)) >> _COUNT_BITS, (values & ((1 << _COUNT_BITS) - 1)) + 1, tag
+    rows = docs.where("text IS NOT NULL").join(marks.groupBy("row_id").agg(F.collect_list("mark").alias("marks")), "row_id")
+    return rows.select("row_id", "row_text", "text", "marks").mapInArrow(find, "row_id bigint, content bigint, mark bigint")
 
 
 def _owned(rows: DataFrame) -> DataFrame:
@@ -184,9 +209,12 @@ def repeated_strings(keyed: DataFrame, batches: int = 3) -> DataFrame:
     held = stored(_suffixes(keyed).join(repeated, "anchor", "left_semi"), "held-suffixes")
     owned = stored(_owned(held), "owned-suffixes")
     # Where the bytes around an anchor vary, single strings decide; one document speaks for each variant.
+    # Only variants that agree on one side of the anchor can have a string in common.
     varied = owned.select("anchor", "content").distinct().groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     leaders = owned.where("owner = row_id").join(varied, "anchor", "left_semi").select("row_id", "mark")
-    single = _owned(stored(_strings_at(keyed, leaders), "single-strings"))
+    sides = stored(_hashed(keyed, leaders, _sides), "sides")
+    alike = sides.groupBy("content").agg(F.count("*").alias("n")).where("n > 1")
+    single = _owned(stored(_hashed(keyed, sides.join(alike, "content", "left_semi"), _each), "single-strings"))
     return owned.union(single.select(F.col("content"), "row_id", F.lit(0).alias("anchor"), "mark", "owner").select(owned.columns)).where(
         "owner < row_id").select("row_id", "mark")
 
@@ -204,7 +232,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             sizes, spans, kept = [], [], []
             for row_text, text, marks in zip(*(batch.column(name) for name in ("row_text", "text", "marks"))):
                 raw = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid and len(text.as_py()) else np.zeros(0, np.uint8)
-                first, count, _ = _own(marks, row_text.as_py())
+                first, _, count = runs_of(marks, row_text.as_py())
                 change = np.zeros(len(raw) + 1, np.int64)
                 np.add.at(change, first, 1)
                 np.add.at(change, first + count + LENGTH - 1, -1)
