@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genocall.llm.components import connected_components
-from genocall.llm.shingles import shingle_sets
+from genocall.llm.shingles import mix, shingle_sets
 from genocall.llm.text import documents, stored, with_row_key
 
 #: With 40 bands of 7 registers a pair at similarity 0.85 is missed once in 5 million.
@@ -93,13 +93,26 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.join(end("a"), "a").join(end("b"), "b").where(close).mapInArrow(keep, "a bigint, b bigint")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs that are linked by their full shingle sets."""
+def _shingles(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The shingle sets of the documents named in ``rows``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_id"), pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())], ["row_id", "shingles"])
 
+    return stored(docs.join(rows.distinct(), "row_id", "left_semi").select("row_id", "text").mapInArrow(
+        sets, "row_id bigint, shingles binary"), "shingle-sets")
+
+
+def _with_sets(pairs: DataFrame, docs: DataFrame, a: str, b: str) -> DataFrame:
+    """``pairs`` with the shingle sets of both ends as ``set_a`` and ``set_b``."""
+    held = _shingles(docs, pairs.select(F.explode(F.array(a, b)).alias("row_id")))
+    end = lambda name, column: held.select(F.col("row_id").alias(name), F.col("shingles").alias(column))
+    return pairs.join(end(a, "set_a"), a).join(end(b, "set_b"), b)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs that are linked by their full shingle sets."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -109,10 +122,67 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 linked.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
             yield batch.filter(pa.array(linked, pa.bool_())).select(["a", "b"])
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct()
-    held = stored(docs.join(ends, "row_id", "left_semi").select("row_id", "text").mapInArrow(sets, "row_id bigint, shingles binary"), "shingle-sets")
-    end = lambda name: held.select(F.col("row_id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    return pairs.join(end("a"), "a").join(end("b"), "b").mapInArrow(compare, "a bigint, b bigint")
+    return _with_sets(pairs, docs, "a", "b").mapInArrow(compare, "a bigint, b bigint")
+
+
+#: How a document stands to a pivot: linked, not linked, not linked (further edits), linked but not known to be so.
+NEAR, FAR, FURTHER, NEW = range(4)
+
+
+def edits(pivot: np.ndarray, shingles: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """What tells a shingle set from a pivot's: :data:`NEAR` or :data:`FAR`, the first edits, and further ones if far.
+
+    Edits are shingles that one of both sets lacks, the added ones first. Two
+    linked sets differ in few shingles, so if one of them is far from the pivot
+    they must have made many of the same edits: by counting, two far sets have
+    one of their first edits in common, and a far and a near set one of the
+    near one's first and of the far one's first or further edits.
+    """
+    added = np.setdiff1d(shingles, pivot, assume_unique=True)
+    changed = np.concatenate([added, np.setdiff1d(pivot, shingles, assume_unique=True)])
+    apart, whole = 100 - PERCENT, 100 + PERCENT
+    first = -(-(whole * len(changed) + apart * (len(shingles) - len(pivot))) // (2 * whole))
+    if whole * len(changed) <= apart * (len(shingles) + len(pivot)):
+        return NEAR, changed[:first], changed[:0]
+    return FAR, changed[:first], changed[first:apart * len(shingles) // PERCENT + 1]
+
+
+def _edited_alike(pairs: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of different components that made an edit of the same pivot, and new links to pivots.
+
+    ``pairs`` has ``pivot``, ``row_id`` and the latter's ``component``.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, sizes, roles, rows = [], [], [], []
+            pivots, components = (batch.column(name).to_numpy() for name in ("pivot", "component"))
+            for i, (a, b) in enumerate(zip(batch.column("set_a"), batch.column("set_b"))):
+                role, first, further = edits(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)))
+                seed = mix(pivots[i:i + 1].view(np.uint64))
+                parts = [(role, mix(first ^ seed)), (FURTHER, mix(further ^ seed))]
+                if role == NEAR and components[i] != pivots[i]:
+                    parts.append((NEW, pivots[i:i + 1]))
+                for role, part in parts:
+                    keys.append(part.view(np.int64))
+                    sizes.append(len(part))
+                    roles.append(role)
+                    rows.append(i)
+            if rows:
+                row = np.repeat(rows, sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(keys)), batch.column("row_id").take(pa.array(row)), pa.array(components[row]),
+                     pa.array(np.repeat(roles, sizes).astype(np.int32))], ["edit", "row_id", "component", "role"])
+
+    made = stored(_with_sets(pairs, docs, "pivot", "row_id").select("pivot", "row_id", "component", "set_a", "set_b").mapInArrow(
+        find, "edit bigint, row_id bigint, component bigint, role int"), "edits")
+    contested = made.where(F.col("role") != NEW).groupBy("edit").agg(
+        F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("edit")
+    shared = stored(made.where(F.col("role") != NEW).join(contested, "edit", "left_semi"), "shared-edits")
+    x, y = shared.where(F.col("role") != NEAR).alias("x"), shared.where(F.col("role") != FURTHER).alias("y")
+    alike = x.join(y, "edit").where("x.component != y.component").where(
+        (F.col("y.role") == NEAR) | ((F.col("x.role") == FAR) & (F.col("x.row_id") < F.col("y.row_id"))))
+    return (alike.select(F.least("x.row_id", "y.row_id").alias("a"), F.greatest("x.row_id", "y.row_id").alias("b")).distinct(),
+            made.where(F.col("role") == NEW).select(F.col("edit").alias("a"), F.col("row_id").alias("b")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -120,9 +190,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``row_id`` and ``text``; of rows with equal ids the one with
     the smallest shingle set counts. Equal sets are compared once. In each band
-    bucket all members are first held against its smallest; after that only
-    pairs that are still in different components are left to compare, so a
-    group of copies costs as much as it has members.
+    bucket all members are first held against its smallest. Members that are
+    still in different components are then held against a pivot, and only those
+    that differ from it in the same way are compared, so a group of copies
+    costs as much as it has members, also where few of them are linked.
     """
     sketched = stored(_sketches(docs), "sketches")
     same_set = ["n_shingles", "set_sum", "set_least"]
@@ -142,13 +213,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = connected_components(links)
     grouped = stored(members.select("band", "row_id").join(found, members["row_id"] == found["node"], "left").select(
         "band", "row_id", F.coalesce("component", "row_id").alias("component")), "grouped-members")
-    groups = grouped.select("band", "component").distinct()
-    apart = groups.alias("x").join(groups.alias("y"), "band").where("x.component < y.component").select(
-        "band", F.col("x.component").alias("one"), F.col("y.component").alias("other"))
-    side = lambda name, component: grouped.select("band", F.col("row_id").alias(name), F.col("component").alias(component))
-    rest = apart.join(side("p", "one"), ["band", "one"]).join(side("q", "other"), ["band", "other"]).select(
-        F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct()
-    found = connected_components(links.union(verify(rest)))
+    # A band with several components takes its largest one's root as the pivot, so that a large group has few pivots.
+    sizes = grouped.groupBy("component").agg((F.count("*") * 2 ** 20 + F.pmod(F.xxhash64("component"), F.lit(2 ** 20))).alias("size"))
+    pivots = grouped.select("band", "component").distinct().join(sizes, "component").groupBy("band").agg(
+        F.max_by("component", "size").alias("pivot"), F.count("*").alias("components")).where("components > 1")
+    apart = stored(grouped.join(pivots, "band").where("row_id != pivot").select("pivot", "row_id", "component").distinct(), "apart")
+    rest, near = _edited_alike(apart, docs)
+    found = connected_components(links.union(near).union(verify(rest)))
 
     labelled = classes.join(found, classes["row_id"] == found["node"], "left").select(
         *same_set, F.coalesce("component", "row_id").alias("component"))

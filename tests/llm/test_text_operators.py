@@ -181,6 +181,42 @@ def test_near_duplicate_components(spark, folder):
         i: (len(s), component[i], component[i] == i) for i, s in sets.items()}
 
 
+def test_linked_sets_make_the_same_edits():
+    rng = np.random.default_rng(11)
+    pivot, linked = np.arange(0, 400, 2, dtype=np.uint64), 0
+    for _ in range(3000):
+        # Two sets that share many changes to the pivot and have a few of their own.
+        common = rng.integers(0, 400, rng.integers(0, 70))
+        x, y = (np.setxor1d(pivot, np.unique(np.append(common, rng.integers(0, 400, rng.integers(0, 25)))).astype(np.uint64)) for _ in "xy")
+        shared = len(np.intersect1d(x, y))
+        (role_x, first_x, further_x), (role_y, first_y, further_y) = near_duplicates.edits(pivot, x), near_duplicates.edits(pivot, y)
+        if 100 * shared >= near_duplicates.PERCENT * (len(x) + len(y) - shared) and near_duplicates.FAR in (role_x, role_y):
+            linked += 1
+            if role_x != role_y:
+                first_x, first_y = np.append(first_x, further_x), np.append(first_y, further_y)
+            assert len(np.intersect1d(first_x, first_y))
+    assert linked > 300
+
+
+def test_many_half_alike_copies(spark):
+    rng, words = np.random.default_rng(5), [f"w{i}" for i in range(160)]
+    texts = []
+    for i in range(150):  # made-up copies around the limit, some of them edited further
+        copy = list(words if i % 3 else texts[rng.integers(len(texts))].split() if texts else words)
+        for place in rng.integers(0, 160, rng.integers(0, 5)):
+            copy[place] = f"x{rng.integers(60)}"
+        texts.append(" ".join(copy))
+    sets = [set(zip(*[text.split()[i:] for i in range(5)])) for text in texts]
+    component = list(range(len(texts)))
+    for _ in range(20):
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 85 * len(a | b):
+                    component[i] = min(component[i], component[j])
+    found = near_duplicates.near_duplicates(with_row_key(spark.createDataFrame(enumerate(texts), "doc_id long, text string")))
+    assert {row.row_id: row.component for row in found.collect()} == dict(enumerate(component))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = {row.node: row.component for row in connected_components(links).collect()}
