@@ -63,3 +63,14 @@ def predicted_from_probs(p_aa: str = PROB_COLS[0], p_ab: str = PROB_COLS[1],
     return (F.when((a >= b) & (a >= c), F.lit(LABELS[0]))
             .when(b >= c, F.lit(LABELS[1]))
             .otherwise(F.lit(LABELS[2])))
+
+
+def nucleotides(genotype: str, snp: str) -> Column:
+    """The genotype in nucleotide letters, by the probe's '[X/Y]' (X for allele A, Y for B).
+
+    Null when the probe has another form or there is none.
+    """
+    bases = F.upper(F.btrim(F.col(snp), F.lit(" \t\r\n")))
+    pair = F.translate(F.replace(F.col(genotype), F.lit(" "), F.lit("")), "AB", "12")
+    spelt = F.replace(F.replace(pair, F.lit("1"), F.substring(bases, 2, 1)), F.lit("2"), F.substring(bases, 4, 1))
+    return F.when(bases.rlike(r"^\[[ACGT]/[ACGT]\]$"), spelt)

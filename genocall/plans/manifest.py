@@ -10,7 +10,7 @@ from genocall.plans import inputs
 from genocall.plans.sql_common import PAIRS_CTE
 from genocall.sources.manifest import parse_manifest
 
-_PROBES_CTE = r"""
+PROBES_CTE = r"""
 ml AS (SELECT line_no, regexp_replace(line, '\r$', '') AS text FROM manifest_lines),
 mf AS (SELECT line_no, text, string_split(text, ',') AS f FROM ml),
 hdr AS (SELECT arg_min(f, line_no) AS h, min(line_no) AS hdr_no FROM mf WHERE f[1] = 'ProbeID'),
@@ -30,16 +30,16 @@ probes AS (
   FROM body
 )"""
 
-PARSE_PROBE_MANIFEST_SQL = f"WITH {_PROBES_CTE} SELECT * FROM probes"
+PARSE_PROBE_MANIFEST_SQL = f"WITH {PROBES_CTE} SELECT * FROM probes"
 
-PROBE_GC_CONTENT_SQL = f"""WITH {_PROBES_CTE}
+PROBE_GC_CONTENT_SQL = f"""WITH {PROBES_CTE}
 SELECT line_no, snp_name,
        CASE WHEN length(probe_seq) > 0 THEN
          (length(probe_seq) - length(regexp_replace(upper(probe_seq), '[GC]', '', 'g'))) * 100.0
          / length(probe_seq) END AS gc_content
 FROM probes"""
 
-ANNOTATE_PROBES_SQL = f"""WITH {PAIRS_CTE}, {_PROBES_CTE}
+ANNOTATE_PROBES_SQL = f"""WITH {PAIRS_CTE}, {PROBES_CTE}
 SELECT p.run_id, p.snp_index, p.truth_run_id, p.snp_name, p.chrom, pr.probe_seq,
        CASE WHEN length(pr.probe_seq) > 0 THEN
          (length(pr.probe_seq) - length(regexp_replace(upper(pr.probe_seq), '[GC]', '', 'g'))) * 100.0

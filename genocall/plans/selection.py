@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genocall.operators import filtering as flt
 from genocall.operators.metrics import class_distribution
-from genocall.operators.ranking import rank_by_score
 from genocall.operators.sampling import on_side
 from genocall.plans import inputs
 from genocall.plans.sql_common import PAIRS_CTE, PHRED_CTE, SIDES_CTE, report_sql
@@ -69,19 +68,14 @@ def top_by_gc_score(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFr
     """The k truth pairs with the highest call confidence, ranked 1..k.
 
     A top-k report: Spark keeps the best k per partition and merges them,
-    so only k rows ever meet in one task. A very large k switches to the
-    bucketed global rank.
+    so only k rows ever meet in one task.
     """
     pairs = inputs.truth_pairs(spark, data_dir).select(
         "run_id", "snp_index", "truth_run_id", "sample_id", "input_ng", "gc_score", "called", "truth")
     ties = ["sample_id", "input_ng", "snp_index", "run_id", "truth_run_id"]
-    if k > 100_000:
-        ranked = rank_by_score(pairs, (), "gc_score", ties).filter(F.col("rank") <= k)
-    else:
-        from pyspark.sql import Window
-        order = [F.col("gc_score").desc_nulls_last(), *[F.col(c).asc() for c in ties]]
-        top = pairs.orderBy(*order).limit(k)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    order = [F.col("gc_score").desc_nulls_last(), *[F.col(c).asc() for c in ties]]
+    top = pairs.orderBy(*order).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return ranked.select("run_id", "snp_index", "truth_run_id", "rank", "sample_id", "input_ng",
                          "gc_score", "called", "truth")
 
@@ -109,7 +103,7 @@ def filtered_call_sets(spark: SparkSession, data_dir: str, even: bool = False) -
 def compare_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion cells and per-class metrics for each caller on its own set."""
     sets = filtered_call_sets(spark, data_dir)
-    return flt.compare_callers(sets)
+    return flt.compare_callers(sets, flt.expected_groups(inputs.scored_pairs(spark, data_dir)))
 
 
 def accuracy_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +117,7 @@ def titration_tables(pairs: DataFrame, scored: DataFrame, thresholds=(0.0,)) ->
     model_rows = flt.model_sets(kept)
     # Both callers' sets feed the summary and the accuracy table.
     sets = cut_lineage(flt.filtered_call_sets(pairs, model_rows))
-    report = flt.compare_callers(sets)
+    report = flt.compare_callers(sets, flt.expected_groups(scored, thresholds))
     return {
         "summary": flt.titration_summary(report, sets),
         "accuracy_by_threshold": flt.accuracy_by_threshold(sets),
@@ -162,9 +156,8 @@ def titration_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def export_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write predictions as CSV partitioned by person, model and dose; read them back."""
+    from genocall.models.standin import stand_in_scores
     from genocall.sources.exports import read_predictions, write_predictions
-    scored = inputs.scored_pairs(spark, data_dir)
-    pairs = inputs.truth_pairs(spark, data_dir).select("run_id", "snp_index", "truth_run_id", "snp_name")
     path = out_dir or fresh_work_path(spark, "predictions")
-    write_predictions(scored.join(pairs, ["run_id", "snp_index", "truth_run_id"]), path)
+    write_predictions(stand_in_scores(inputs.truth_pairs(spark, data_dir), keep=("snp_name",)), path)
     return read_predictions(spark, path)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from genocall.plans.cleaning import INGEST_CALLS_SQL
 from genocall.plans.sql_common import CLEAN_CTE
-from genocall.session import fresh_work_path
+from genocall.session import work_path
+from genocall.sources.feature_store import location_key
 from genocall.sources.tables import read_table, table_path
 from genocall.streaming import calls as stream_calls
 
@@ -23,16 +24,21 @@ def _source(data_dir: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def _root(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder of a stream over ``data_dir``: a later call resumes from its progress."""
+    return work_path(spark, "streams", name, location_key(data_dir))
+
+
 def stream_call_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the call exports into the clean table (merged by run and locus)."""
-    root = root or fresh_work_path(spark, "stream_upsert")
+    root = root or _root(spark, data_dir, "upsert")
     stream_calls.run_stream(spark, _source(data_dir), root)
     return stream_calls.read_clean(spark, root)
 
 
 def stream_run_quality(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the call exports and keep per-run call counts current."""
-    root = root or fresh_work_path(spark, "stream_run_quality")
+    root = root or _root(spark, data_dir, "run_quality")
     stream_calls.run_stream(spark, _source(data_dir), root, with_run_quality=True)
     counts = stream_calls.read_run_quality(spark, root)
     # Person and dose of a scan come from the scan table, as in the QC sheet.

@@ -14,7 +14,7 @@ from genocall.operators import sampling as smp
 from genocall.operators import truth as truth_ops
 from genocall.plans import inputs
 from genocall.schema import CLEAN_CALL_COLUMNS, DENSE_FEATURES
-from genocall.session import cut_lineage
+from genocall.session import BROADCAST_MAX_ROWS, cut_lineage
 from genocall.sources import calls as call_src
 from genocall.sources.feature_store import read_or_build_features, write_partitioned
 
@@ -41,6 +41,13 @@ class Study:
     def test(self) -> DataFrame:
         return smp.on_side(self.features, self.sides, "test", self.sides_rows)
 
+    @property
+    def consented(self) -> DataFrame:
+        """Feature rows of everyone but the people who withdrew their consent."""
+        withdrawn = self.sides.filter(F.col("side") == "excluded").select("sample_id")
+        small = F.broadcast(withdrawn) if self.sides_rows <= BROADCAST_MAX_ROWS else withdrawn
+        return self.features.join(small, "sample_id", "left_anti")
+
     def folds(self, k: int) -> DataFrame:
         return smp.group_kfold(self.sides, k)
 
@@ -109,16 +116,3 @@ def scored_for_report(scored: DataFrame) -> DataFrame:
     """Scored rows with the columns the comparison with the array needs."""
     return scored.select("run_id", "snp_index", "truth_run_id", "sample_id", "input_ng", "called",
                          "truth", "gc_score", "model", "p_aa", "p_ab", "p_bb", "predicted")
-
-
-def test_pairs(s: Study) -> DataFrame:
-    return s.test.select("run_id", "snp_index", "truth_run_id", "sample_id", "input_ng", "gc_score",
-                         "called", "truth")
-
-
-def complete(df: DataFrame, features) -> DataFrame:
-    return df.dropna(subset=list(features))
-
-
-def tag(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn("model", F.lit(name))

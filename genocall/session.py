@@ -8,7 +8,6 @@ folder of its own; a cluster session without it is an error.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -103,11 +102,3 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     small = small.persist()
     n = small.count()
     return F.broadcast(small) if n <= max_rows else small
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.replace("file://", "").replace("file:", ""))

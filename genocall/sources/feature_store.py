@@ -73,6 +73,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") ->
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:20]
 
 
+def location_key(path: str) -> str:
+    """A folder name for work that belongs to a data location, whatever files arrive there."""
+    return hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:20]
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: tuple[str, ...],
                       mode: str = "overwrite", fmt: str = "parquet", clustered: bool = False,
                       **options) -> None:

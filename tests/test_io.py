@@ -113,3 +113,6 @@ def test_scoring_new_runs_is_incremental(spark, tiny):
     for got in (everything, again):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert len(completed_batches(spark, root)) == 2
+    # A second scan of a person and dose that is already in the table.
+    rescan = test.withColumn("run_id", F.col("run_id") + 1_000_000)
+    assert score_runs(model, test.unionByName(rescan), root).count() == 2 * want.count()

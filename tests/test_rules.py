@@ -15,7 +15,8 @@ from genocall.operators import features as feat
 from genocall.operators import metrics, roc
 from genocall.operators import sampling as smp
 from genocall.operators import truth as truth_ops
-from genocall.operators.filtering import matched_yield
+from genocall.operators.filtering import compare_callers, expected_groups, matched_yield
+from genocall.operators.pedigree import mendelian_errors
 
 
 def test_chromosome_filter_keeps_null_y_mt(spark):
@@ -134,3 +135,34 @@ def test_matched_yield_takes_whole_run(spark):
                                        "model string, threshold double, concordant boolean, sample_id bigint, input_ng double")
     got = sorted(r.snp_index for r in matched_yield(pairs, model_rows).collect())
     assert got == [1, 2]
+
+
+def test_group_that_keeps_no_row_is_reported(spark):
+    scored = spark.createDataFrame([("m", 1, 1.0)], "model string, sample_id bigint, input_ng double")
+    sets = spark.createDataFrame(
+        [("m", 0.0, False, "model", 1, 1.0, "A A", "A A")],
+        "model string, threshold double, concordant boolean, caller string, sample_id bigint, input_ng double, "
+        "call string, truth string")
+    rows = compare_callers(sets, expected_groups(scored)).filter("label = 'accuracy'").collect()
+    got = {(r.concordant, r.caller): (r.support, r.f1) for r in rows}
+    assert got == {(False, "model"): (1, 1.0), (False, "array"): (0, None),
+                   (True, "model"): (0, None), (True, "array"): (0, None)}
+
+
+def test_inheritance_of_made_up_trios(spark):
+    sheet = spark.createDataFrame(
+        [(1, "F1", " Father", "train"), (2, "F1", "mother", "train"), (3, "F1", "CHILD ", "test"),
+         (4, "F1", "child", None), (5, None, "child", "train")],
+        "sample_id bigint, family string, relationship string, split string").withColumn(
+            "registered_at", F.lit("2020-01-01").cast("timestamp"))
+    # (father, mother, child) calls of one locus each, and whether the child's can be inherited.
+    cases = [("A A", "A A", "A A", True), ("A A", "B B", "A B", True), ("A A", "B B", "A A", False),
+             ("A B", "A B", "B B", True), ("B B", "B B", "A B", False), ("A B", "A A", "B B", False)]
+    calls = [(10 * who, who, 1.0, snp, called) for snp, case in enumerate(cases)
+             for who, called in ((1, case[0]), (2, case[1]), (3, case[2]), (4, case[2]), (5, case[2]))]
+    calls.append((30, 3, 1.0, 99, "A A"))  # no call of the parents: no row
+    rows = mendelian_errors(spark.createDataFrame(
+        calls, "run_id bigint, sample_id bigint, input_ng double, snp_index bigint, called string"), sheet).collect()
+    assert {(r.snp_index, r.child_id): r.can_inherit for r in rows} == {
+        (snp, 3): case[3] for snp, case in enumerate(cases)}
+    assert len(rows) == len(cases)
