@@ -93,17 +93,19 @@ def _rules() -> list[Rule]:
     add(0.95, "permission to use", ("isc", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"))
     add(0.95, "redistribution", ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"))
     add(0.95, "unencumbered", ("unlicense", "this is free and unencumbered software released into the public domain"))
-    add(0.9, "public domain", ("cc0-1.0", "cc0 1 0 universal(?: public domain dedication)?"), ("public-domain", "(?:released |dedicated )?(?:in|to|into) the public domain"))
+    add(0.9, "cc0", ("cc0-1.0", "cc0 1 0 universal(?: public domain dedication)?"))
+    add(0.9, "public domain", ("public-domain", "(?:released |dedicated )?(?:in|to|into) the public domain"))
     add(0.9, "cc0", ("cc0-1.0", "cc0(?: 1 0)?"))
-    add(0.9, "warranty", ("warranty-disclaimer", "(?:provided|distributed) (?:as is )?without(?: any)? warrant(?:y|ies) of any kind"))
-    for label, name in {"isc": "isc", "zlib": "zlib", "boost": "boost software", "wtfpl": "do what the f[a-z]+ you want to public",
+    add(0.9, "warrant", ("warranty-disclaimer", "(?:provided|distributed) (?:as is )?without(?: any)? warrant(?:y|ies) of any kind"))
+    for label, name in {"isc": "isc", "zlib": "zlib", "boost": "boost software",
                         "postgresql": "postgresql", "ms-pl": "microsoft public", "mpl": "mozilla public", "epl": "eclipse public",
                         "ofl": "sil open font", "artistic": "artistic", "unlicense": "unlicense", "bsd": "bsd", "python": "python software foundation",
                         "openssl": "openssl", "lgpl": "lesser general public", "agpl": "affero general public", "odbl": "open database",
                         "cpal": "common public attribution", "eupl": "european union public", "mit": "mit", "apache": "apache"}.items():
         add(0.8, name, (label, f"(?:the )?{name} licen[sc]e"))
+    add(0.8, "you want to public", ("wtfpl", "(?:the )?do what the f[a-z]+ you want to public licen[sc]e"))
     add(0.6, "all rights reserved", ("all-rights-reserved", "all rights reserved"))
-    add(0.6, "copyright", ("copyright-notice", r"copyright (?:c )?(?:19|20)\d\d"))
+    add(0.6, "copyright", ("copyright-notice", r"copyright (?:c |© ?)?(?:19|20)\d\d"))
     return rules
 
 
@@ -112,7 +114,7 @@ RULES = tuple(_rules())
 #: Confidence of a plain phrase match.
 PHRASE_CONFIDENCE = 0.8
 #: Words of which every keyword and phrase contains one; texts without any are not searched.
-HINTS = ("licen", "public", "copyright", "permission", "redistribution", "unencumbered", "warranty", "rights",
+HINTS = ("licen", "public", "copyright", "permission", "redistribution", "unencumbered", "warrant", "rights",
          "creative", "apache", "mozilla", "eclipse", "artistic", "documentation", "development", "font",
          "european", "gpl", "mpl", "epl", "eupl", "bsd")
 SHORT_HINT = r"(?i)(?<![a-z0-9])cc(?:0|[^a-z0-9])"

@@ -151,6 +151,39 @@ def test_license_phrases_and_labels(spark, folder):
     assert {"apache-2.0", "cc-by-4.0"} <= set(row.labels.split(",")) and rows[4].labels == "" and rows[4].score == 0
 
 
+def readings(pattern):
+    """Texts that a rule's pattern matches: each branch, with optional parts and without."""
+    head = re.match(r"\(\?:((?:[^()]|\((?:[^()])*\))*)\)(\??)|(\[[^]]*\]|\\d|.)([?+]?)", pattern)
+    if not head:
+        return [""]
+    group, optional, char, count = head.groups()
+    if group is not None:
+        parts = [text for branch in re.split(r"\|(?![^(]*\))", group) for text in readings(branch)]
+    else:
+        parts = [{"\\d": "1"}.get(char, char[1] if char[0] == "[" else char)]
+    rest = readings(pattern[head.end():])
+    return [part + tail for part in parts + [""] * ("?" in (optional, count)) for tail in rest]
+
+
+def test_every_license_rule_passes_its_prefilter(spark):
+    rows, expected = [], {}
+    notices = {"Do What The Fun You Want To Public License": "wtfpl", "distributed without warranties of any kind": "warranty-disclaimer",
+               "Copyright © 2020 Ann": "copyright-notice", "Copyright ©2020 Ann": "copyright-notice"}
+    for text, label in notices.items():
+        expected[len(rows)] = label
+        rows.append((len(rows), text))
+    for rule in licenses.RULES:
+        inner = rule.pattern.removeprefix("(?<= )").removesuffix("(?= )")
+        for text in readings(inner):
+            assert re.fullmatch(inner, text) and rule.keyword in text, (rule, text)
+        expected[len(rows)] = rule.label
+        rows.append((len(rows), text))
+    found = defaultdict(set)
+    for row in licenses.find_licenses(with_row_key(spark.createDataFrame(rows, "doc_id long, text string"))).collect():
+        found[row.row_id].add(row.label)
+    assert not [(label, rows[i][1], found[i]) for i, label in expected.items() if label not in found[i]]
+
+
 def test_packed_pieces_restore_every_document(docs):
     vocabulary, pieces, sequences = subwords(), defaultdict(list), defaultdict(list)
     for row in packing.pack(docs).collect():
