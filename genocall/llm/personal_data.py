@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -36,13 +37,38 @@ LOOKALIKES |= {chr(0x1D7CE + i): str(i % 10) for i in range(50)}  # mathematical
 LOOKALIKES |= dict.fromkeys("​‌‍⁠﻿", "")  # invisible characters
 DIGITS = {word: str(i) for i, word in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0", "plus": "+"}
 DIGIT = "(?:" + "|".join(DIGITS) + ")"
-TOP_LEVEL = "(?:com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu)"
+NUMERAL = re.compile(DIGIT, re.I)
+#: Top-level domains: generic ones and those of all countries.
+TOP_LEVELS = (
+    "com org net edu gov mil int info biz name pro mobi aero coop museum jobs travel cat tel asia xyz online site website shop store tech "
+    "app dev blog cloud email agency academy digital media news network solutions services company systems software consulting "
+    "ac ad ae af ag ai al ao aq ar au aw ax az ba bb bd bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch ci ck cl cm cn co cr cu "
+    "cv cw cx cy cz de dj dk dm dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hn hr "
+    "ht hu id ie il im io iq ir je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md mg mh mk ml mm mn mo "
+    "mp mq mr ms mt mu mv mw mx mz na nc ne nf ng ni nl np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc "
+    "sd se sg sh si sk sl sm sn sr ss st sv sx sy sz tc td tf tg th tj tk tl tm tn tr tt tv tw tz ua ug uk uy uz va vc ve vg vi vn vu wf ws "
+    "ye yt za zm zw"
+).split()
+#: Those that are English words too; after "the dot" they name no domain.
+WORDS_TOO = "am as at be do in is it me my no so to us".split()
+ARTICLE = r"(?:the|an?|this|that|each|every|one) dot "
+TOP_LEVEL = f"(?:{'|'.join(TOP_LEVELS + WORDS_TOO)})"
+NAMED = rf"(?!{ARTICLE}(?:{'|'.join(WORDS_TOO)})\b)"
 
 SPELLED = re.compile(rf"\b{DIGIT}(?:[ -]{DIGIT}){{6,}}\b", re.I)
+#: Spelled digits with a number on either side.
+BETWEEN = re.compile(rf"(?<=[0-9][ -]){DIGIT}(?:[ -]{DIGIT})*(?=[ -][0-9])", re.I)
+PART = rf"(?:[0-9]{{1,3}}|{DIGIT}(?:[ -]?{DIGIT}){{0,2}})"
+#: Four numbers with dots between them, any of it spelled.
+SPELLED_IP = re.compile(rf"\b{PART}(?:(?: dot |\.){PART}){{3}}\b", re.I)
 BRACKETED = re.compile(r"[ ]?[\[({<][ ]?(at|dot)[ ]?[\])}>][ ]?", re.I)
-WRITTEN_OUT = re.compile(rf" at (?=[a-z0-9-]+(?: dot [a-z0-9-]+)*(?: dot |\.){TOP_LEVEL}\b)| dot (?=(?:[a-z0-9-]+ dot )*{TOP_LEVEL}\b)", re.I)
+#: A host with "www" or a path after it is a web page's, as in "more at example.com/page".
+WRITTEN_AT = re.compile(rf" at (?!www\b){NAMED}(?=[a-z0-9-]+(?:(?: dot |\.)[a-z0-9-]+)*(?: dot |\.){TOP_LEVEL}\b(?!/))", re.I)
+#: The dots of a host after "@", and those between numbers.
+WRITTEN_DOT = re.compile(rf"(?<=[0-9]) dot (?=[0-9])| dot (?=(?:[a-z0-9-]+(?: dot |\.))*{TOP_LEVEL}\b)", re.I)
 #: What a lower-cased text with such a disguise contains.
-SPELLED_HINTS = [f"{mark}{word}{mark}" for word in DIGITS for mark in " -"]
+SPELLED_HINTS = [f"{before}{word}{after}" for word in DIGITS for before in " -" for after in " -"]
+DOTTED_HINTS = [" dot "] + [hint for word in DIGITS for hint in (f"{word}.", f".{word}")]
 BRACKET_HINTS = [word + end for word in ("at", "at ", "dot", "dot ") for end in "])}>"]
 LOOKALIKE = re.compile("[" + "".join(LOOKALIKES) + "]")
 
@@ -114,8 +140,11 @@ class Normalised:
                 start, i = end, i + 1
 
         for match in pattern.finditer(self.text):
+            piece = replace(match)
+            if piece == match[0]:
+                continue
             copy(done, match.start())
-            add(replace(match), (self.source(match.start(), match.end()) + (True,)))
+            add(piece, (self.source(match.start(), match.end()) + (True,)))
             done = match.end()
         if done:
             copy(done, len(self.text))
@@ -137,12 +166,20 @@ def normalise(text: str) -> Normalised | None:
         result.rewrite(LOOKALIKE, lambda match: LOOKALIKES[match[0]])
     lowered = result.text.lower()
     sign = lambda match: "@" if "at" in match[0].lower() else "."
-    if any(hint in lowered for hint in SPELLED_HINTS):
-        result.rewrite(SPELLED, lambda match: "".join(DIGITS[word.lower()] for word in re.split("[ -]", match[0])))
+    digits = lambda match: NUMERAL.sub(lambda word: DIGITS[word[0].lower()], match[0])
+    joined = lambda match: re.sub("[ -]", "", digits(match))
     if any(hint in lowered for hint in BRACKET_HINTS):
         result.rewrite(BRACKETED, sign)
+        lowered = result.text.lower()
+    if any(hint in lowered for hint in DOTTED_HINTS):
+        result.rewrite(SPELLED_IP, lambda match: re.sub("[ -]", "", digits(match).lower().replace(" dot ", ".")))
+    if any(hint in lowered for hint in SPELLED_HINTS):
+        result.rewrite(SPELLED, joined)
+        result.rewrite(BETWEEN, joined)
+    if " at " in lowered:
+        result.rewrite(WRITTEN_AT, sign)
     if " dot " in lowered:
-        result.rewrite(WRITTEN_OUT, sign)
+        result.rewrite(WRITTEN_DOT, sign)
     return result if result.text is not text else None
 
 
@@ -152,10 +189,11 @@ def find_spans(text: str | None) -> list[Span]:
     spans = [Span(start, kind, KINDS[kind], stop, True) for start, kind, stop in detect(text)]
     if normal := normalise(text):
         known = sorted((span.start, span.stop) for span in spans)
+        reach = [0, *accumulate((stop for _, stop in known), max)]
         for start, kind, stop in detect(normal.text):
             start, stop = normal.source(start, stop)
-            before = known[:bisect_right(known, (stop, 0))]
-            if not any(a < stop and start < b for a, b in before[-4:]):
+            # What a plain span covers is known; what reaches beyond it is not.
+            if reach[bisect_right(known, (start, len(text)))] < stop:
                 spans.append(Span(start, kind, KINDS[kind], stop, False))
     return sorted(spans)
 

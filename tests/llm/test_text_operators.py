@@ -92,7 +92,11 @@ def test_good_documents_keep_their_columns(docs):
     ("write to ann [at] example [dot] org", ["ann [at] example [dot] org"]), ("ann at mail dot example dot org", ["ann at mail dot example dot org"]),
     ("４１１１ １１１１ １１１１ １１１１", ["４１１１ １１１１ １１１１ １１１１"]), ("аnn@exаmple.org", ["аnn@exаmple.org"]),
     ("plus one five five five zero one zero nine nine nine nine", ["plus one five five five zero one zero nine nine nine nine"]),
-    ("look at the dot matrix", []), ("1" * 100_000, []), ("a" * 100_000 + "@", []), (None, []),
+    ("ann at example.com", ["ann at example.com"]), ("ann at firma dot ch", ["ann at firma dot ch"]),
+    ("host 192 dot 168 dot 0 dot 1 is up", ["192 dot 168 dot 0 dot 1"]), ("on one nine two dot one six eight dot zero dot one.", ["one nine two dot one six eight dot zero dot one"]),
+    ("ten [dot] two, 10 [dot] one.two dot 3", ["10 [dot] one.two dot 3"]), ("4111 one one one one 1111 1111", ["4111 one one one one 1111 1111"]),
+    ("mail аnn@example.org", ["аnn@example.org", "nn@example.org"]), ("ann@example.org, 10.0.0.1 and é", ["ann@example.org", "10.0.0.1"]),
+    ("look at the dot matrix", []), ("look at the dot in it", []), ("more at www.example.com or at example.com/page", []), ("1" * 100_000, []), ("a" * 100_000 + "@", []), (None, []),
 ])
 def test_personal_data_spans(text, found):  # all addresses and numbers here are made up
     assert [text[span.start:span.stop] for span in personal_data.find_spans(text)] == found
