@@ -87,6 +87,14 @@ def test_good_documents_keep_their_columns(docs):
     assert {4, 5, 6} <= {row.doc_id for row in kept.collect()} and not {0, 1, 12, 13} & {row.doc_id for row in kept.collect()}
 
 
+def test_stop_words_judge_only_their_languages(spark):
+    words = lambda start: " ".join(f"{start}{i}" for i in range(60))
+    rows = [("THE, " + words("NOTICE").replace(" NOTICE7 ", " (OF) "), "en", True), (words("ustawa"), "pl", True), (words("żółć"), None, True),
+            (words("закон"), "en", True), (words("notice"), "en", False), (words("notice"), "en-GB", False), (words("notice"), None, False)]
+    kept = quality.keep_good(spark.createDataFrame(rows, "text string, lang string, good boolean")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted((row for row in rows if row[2]), key=str)
+
+
 @pytest.mark.parametrize("text, found", [
     ("a@b.c_d@e.f @x.y@z.w", ["a@b.c", "_d@e.f", "x.y@z.w"]), ("1.2.3.4.5.6.7.8 999.1.1.1", ["1.2.3.4", "5.6.7.8"]),
     ("write to ann [at] example [dot] org", ["ann [at] example [dot] org"]), ("ann at mail dot example dot org", ["ann at mail dot example dot org"]),
