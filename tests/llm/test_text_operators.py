@@ -226,7 +226,8 @@ def test_near_duplicate_components(spark, folder):
         i: (len(s), component[i], component[i] == i) for i, s in sets.items()}
 
 
-def test_linked_sets_make_the_same_edits():
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_make_the_same_edits(percent):
     rng = np.random.default_rng(11)
     pivot, linked = np.arange(0, 400, 2, dtype=np.uint64), 0
     for _ in range(3000):
@@ -234,8 +235,8 @@ def test_linked_sets_make_the_same_edits():
         common = rng.integers(0, 400, rng.integers(0, 70))
         x, y = (np.setxor1d(pivot, np.unique(np.append(common, rng.integers(0, 400, rng.integers(0, 25)))).astype(np.uint64)) for _ in "xy")
         shared = len(np.intersect1d(x, y))
-        (role_x, first_x, further_x), (role_y, first_y, further_y) = near_duplicates.edits(pivot, x), near_duplicates.edits(pivot, y)
-        if 100 * shared >= near_duplicates.PERCENT * (len(x) + len(y) - shared) and near_duplicates.FAR in (role_x, role_y):
+        (role_x, first_x, further_x), (role_y, first_y, further_y) = near_duplicates.edits(pivot, x, percent), near_duplicates.edits(pivot, y, percent)
+        if 100 * shared >= percent * (len(x) + len(y) - shared) and near_duplicates.FAR in (role_x, role_y):
             linked += 1
             if role_x != role_y:
                 first_x, first_y = np.append(first_x, further_x), np.append(first_y, further_y)
@@ -243,7 +244,8 @@ def test_linked_sets_make_the_same_edits():
     assert linked > 300
 
 
-def test_many_half_alike_copies(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_many_half_alike_copies(spark, percent):
     rng, words = np.random.default_rng(5), [f"w{i}" for i in range(160)]
     texts = []
     for i in range(150):  # made-up copies around the limit, some of them edited further
@@ -256,9 +258,9 @@ def test_many_half_alike_copies(spark):
     for _ in range(20):
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
-                if 100 * len(a & b) >= 85 * len(a | b):
+                if 100 * len(a & b) >= percent * len(a | b):
                     component[i] = min(component[i], component[j])
-    found = near_duplicates.near_duplicates(with_row_key(spark.createDataFrame(enumerate(texts), "doc_id long, text string")))
+    found = near_duplicates.near_duplicates(with_row_key(spark.createDataFrame(enumerate(texts), "doc_id long, text string")), percent)
     assert {row.row_id: row.component for row in found.collect()} == dict(enumerate(component))
 
 
