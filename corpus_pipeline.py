@@ -28,10 +28,11 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group, once if it is repeated."""
     keyed = with_row_key(docs)
-    kept = near_duplicates(keyed).where("row_id = component").select("row_id").distinct()
-    return restored(keyed.join(kept, "row_id", "left_semi"), docs.columns)
+    kept = near_duplicates(keyed).where("kept").select("row_id", "row_text").distinct()
+    one = keyed.join(kept, ["row_id", "row_text"], "left_semi").dropDuplicates(["row_id", "row_text"])
+    return restored(one, docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from genocall.llm import decontaminate, language_model, licenses, lines, near_duplicates, packing, personal_data, quality, repeats, shards
 from genocall.llm.components import connected_components
 from genocall.llm.subwords import subwords
@@ -264,6 +265,15 @@ def test_many_half_alike_copies(spark, percent):
     assert {row.row_id: row.component for row in found.collect()} == dict(enumerate(component))
 
 
+def test_near_copies_leave_the_corpus_by_row(spark):
+    words = [f"word{i}" for i in range(104)]
+    near = " ".join(words[:50] + ["other", "one"] + words[52:70] + ["more"] + words[71:])  # 11 of 100 shingles differ: similarity 0.80
+    lone = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcd"]
+    rows = [(1, " ".join(words)), (2, near), (2, lone[0]), (2, lone[0]), (None, lone[1]), (None, lone[1]), (None, lone[2]), (3, lone[2]), (4, lone[3])]
+    left = corpus_pipeline.remove_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[0], rows[2], rows[4], rows[6], rows[8]], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = {row.node: row.component for row in connected_components(links).collect()}
