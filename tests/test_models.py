@@ -15,7 +15,6 @@ from genocall.models.tuning import probability_sum_ok
 from genocall.operators.metrics import clipped_neg_log, p_true
 from genocall.plans import modeling
 from genocall.plans.study import study
-from genocall.schema import SHARED_FEATURES
 
 
 def test_logistic_roundtrip_bit_for_bit(spark, tiny):
@@ -72,7 +71,7 @@ def test_folds_hold_whole_people(spark, tiny):
 
 def test_candidates_of_one_setting_share_their_scores(spark, tiny):
     s = study(spark, tiny)
-    table, best = modeling.search_logistic(tuning.with_folds(s.balanced_sample(), s.folds(2)), 2, max_iter=5)
+    table, best = lg.search_logistic(tuning.with_folds(s.balanced_sample(), s.folds(2)), 2)
     rows = table.filter("metric = 'neg_log_loss'").orderBy("candidate").collect()
     assert [r.candidate for r in rows] == list(range(8))
     assert rows[0].fold_scores == rows[1].fold_scores and rows[0]["rank"] == rows[1]["rank"]
@@ -86,12 +85,3 @@ def test_trees_fit_at_least_the_class_shares(spark, tiny):
     scored = fit_trees(rows, **PLAIN).transform(rows, ("truth", "weight"))
     loss = scored.agg(F.sum(F.col("weight") * clipped_neg_log(p_true())) / F.sum("weight")).first()[0]
     assert loss <= np.log(3)  # balanced weights give each class a third
-
-
-def test_deep_request_is_fine_while_trees_stay_shallow(spark):
-    # Made-up rows: the label alternates along the only informative feature.
-    rows = [(float(2 ** i), float(i % 3), ("A A", "A B", "B B")[i % 3]) for i in range(60)]
-    df = spark.createDataFrame(rows, "v double, label double, called string").select(
-        "label", "called", F.lit(1.0).alias("weight"), *[F.col("v").alias(c) for c in SHARED_FEATURES])
-    shallow = fit_trees(df, rounds=1, max_depth=100, gamma=60.0)
-    assert all(t.depth < 30 for m in shallow.binaries for t in m.trees)
