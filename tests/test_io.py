@@ -98,6 +98,16 @@ def test_call_export_bad_values_become_null(spark):
         ("rs1", 7, 0.5, " A", "B ", None), ("rs2", None, None, "B", "B", None)]
 
 
+def test_exports_with_different_columns_are_read_by_their_own_headers(spark, tmp_path):
+    from genocall.sources.call_export import read_call_export
+    # Made-up exports: columns in another order, one missing, and text with tabs, quotes, line breaks and outer spaces.
+    (tmp_path / "a.txt").write_text('SNP Name\tGC Score\tFamily\tChr\nrs1\t0.5\t" a\t""b""\nc\\ "\t""\n')
+    (tmp_path / "b.txt").write_text("gc-score\tChr\tSNP_NAME\n0.1\t\trs2\nNaN\tX\trs3\n")
+    rows = sorted(read_call_export(spark, str(tmp_path)).select("snp_name", "gc_score", "family", "chrom").collect())
+    expected = [("rs1", 0.5, ' a\t"b"\nc\\ ', ""), ("rs2", 0.1, None, None), ("rs3", float("nan"), None, "X")]
+    assert str([tuple(row) for row in rows]) == str(expected)
+
+
 def test_scoring_new_runs_is_incremental(spark, tiny):
     from genocall.plans.scoring import SCORED_RUN_COLUMNS, completed_batches, saved_model, score_runs
     from genocall.plans.study import study
