@@ -21,6 +21,9 @@ from genocall.session import bounded_broadcast
 SCORE_BUCKETS = 4096
 # Buckets of a hashed (random) order.
 HASH_BUCKETS = 1024
+# Buckets between quantiles, and how many of them one coarse step spans.
+QUANTILE_STEP = 16
+QUANTILE_BUCKETS = QUANTILE_STEP ** 2
 
 
 def score_bucket_desc(score: Column, buckets: int = SCORE_BUCKETS) -> Column:
@@ -34,6 +37,29 @@ def score_bucket_desc(score: Column, buckets: int = SCORE_BUCKETS) -> Column:
     return F.when(score.isNull(), F.lit(buckets)).otherwise(F.lit(buckets - 1) - b).cast("int")
 
 
+def quantile_buckets(df: DataFrame, by: tuple[str, ...], score: str, name: str = "_bucket") -> DataFrame:
+    """Add a bucket, non-decreasing as ``score`` falls, with similarly many rows in each bucket of a group.
+
+    The edges are quantiles of each group's own scores, so a group whose scores
+    crowd together is cut as finely as any other; only equal scores can't be
+    parted. Null scores come last.
+    """
+    shares = [i / QUANTILE_BUCKETS for i in range(QUANTILE_BUCKETS - 1, 0, -1)]
+    edges = df.groupBy(*by).agg(F.percentile_approx(score, shares, 2000).alias("_edges"))
+    steps = F.transform(F.sequence(F.lit(1), F.lit(QUANTILE_STEP - 1)), lambda i: F.get("_edges", i * QUANTILE_STEP - 1))
+    edges = edges.select(*[F.col(c).alias(f"_of_{c}") for c in by], "_edges", steps.alias("_steps"))
+    same = [df[c].eqNullSafe(edges[f"_of_{c}"]) for c in by]
+
+    def above(column: Column) -> Column:
+        return F.size(F.filter(column, lambda edge: edge > F.col(score)))
+
+    # First among every sixteenth edge, then among the fifteen before it.
+    found = df.join(bounded_broadcast(edges), same).withColumn("_step", above(F.col("_steps")))
+    place = F.col("_step") * QUANTILE_STEP + above(F.slice("_edges", F.col("_step") * QUANTILE_STEP + 1, QUANTILE_STEP - 1))
+    bucket = F.when(F.col(score).isNull(), F.lit(QUANTILE_BUCKETS)).otherwise(place)
+    return found.withColumn(name, bucket).drop("_edges", "_steps", "_step", *[f"_of_{c}" for c in by])
+
+
 def uniform_hash(seed: int, *cols: Column | str) -> Column:
     """A 64-bit hash of the seed and the row key, independent of partitioning."""
     return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
