@@ -9,7 +9,7 @@ bounded table, never as a window that would sort a whole group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genocall.functions.genotype import called_code, one_hot
@@ -48,7 +48,21 @@ def zscore_stats(df: DataFrame, keys: tuple[str, ...], cols: tuple[str, ...]) ->
     for c in cols:
         aggs += [F.avg(c).alias(f"_mean_{c}"), F.stddev_pop(c).alias(f"_sd_{c}"),
                  F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}")]
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *aggs)
+
+
+def pooled_stats(runs: DataFrame, key: str, cols: tuple[str, ...]) -> DataFrame:
+    """What ``zscore_stats`` gives for columns that are constant in each run, from
+    one row for each run: its values and ``_rows``, how often they count."""
+    means, aggs = {}, []
+    for c in cols:
+        rows = F.when(F.col(c).isNotNull(), F.col("_rows"))
+        whole = Window.partitionBy(key)
+        means[f"_mean_{c}"] = F.sum(rows * F.col(c)).over(whole) / F.sum(rows).over(whole)
+        spread = F.sum(rows * (F.col(c) - F.col(f"_mean_{c}")) ** 2) / F.sum(rows)
+        aggs += [F.first(f"_mean_{c}").alias(f"_mean_{c}"), F.sqrt(spread).alias(f"_sd_{c}"),
+                 F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}")]
+    return runs.withColumns(means).groupBy(key).agg(*aggs)
 
 
 def apply_zscores(df: DataFrame, stats: DataFrame, keys: tuple[str, ...],
@@ -79,7 +93,8 @@ def build_features(pairs: DataFrame, run_stats: DataFrame) -> DataFrame:
         "called_aa": aa, "called_ab": ab, "called_bb": bb,
         **polar_features(),
     })
-    df = apply_zscores(df, zscore_stats(df, RUN_KEY, RUN_Z_COLUMNS), RUN_KEY, RUN_Z_COLUMNS)
-    df = apply_zscores(df, zscore_stats(df, ("sample_id",), SAMPLE_Z_COLUMNS), ("sample_id",),
-                       SAMPLE_Z_COLUMNS)
+    per_run = zscore_stats(df, RUN_KEY, RUN_Z_COLUMNS).persist()
+    runs = per_run.select(*RUN_KEY, "_rows").join(run_stats, list(RUN_KEY), "left")
+    df = apply_zscores(df, per_run, RUN_KEY, RUN_Z_COLUMNS)
+    df = apply_zscores(df, pooled_stats(runs, "sample_id", SAMPLE_Z_COLUMNS), ("sample_id",), SAMPLE_Z_COLUMNS)
     return df.withColumn("abs_z_xy_raw", F.abs("z_xy_raw")).select(*FEATURE_COLUMNS)

@@ -106,7 +106,11 @@ def random_positions(df: DataFrame, by: tuple[str, ...], key: list[str], seed: i
     The order comes from hashes of (seed, key), so the same seed and input
     give the same positions whatever the partitioning.
     """
+    return positions(df, by, *random_order(key, seed, buckets))
+
+
+def random_order(key: list[str], seed: int, buckets: int) -> tuple[Column, list[Column]]:
+    """A bucket and an order inside it, which together are a seeded random order."""
     h1 = uniform_hash(seed, *key)
     h2 = uniform_hash(seed + 1, *key)
-    bucket = F.pmod(h1, F.lit(buckets)).cast("int")
-    return positions(df, by, bucket, [h2, h1, *[F.col(c) for c in key]])
+    return F.pmod(h1, F.lit(buckets)).cast("int"), [h2, h1, *[F.col(c) for c in key]]

@@ -9,13 +9,16 @@ bucketed ranking in ``ranking``; the draw tables are small by construction
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genocall.operators.ranking import random_positions, uniform_hash, unit_interval
+from genocall.operators.ranking import HASH_BUCKETS, random_order, random_positions, uniform_hash, unit_interval
 from genocall.schema import PAIR_KEY
 from genocall.session import BROADCAST_MAX_ROWS, bounded_broadcast
 
+# Buckets of a stratum for each draw: few of them hold a drawn row.
+BUCKETS_PER_DRAW = 16
+
 
 def latest_sheet(sheet: DataFrame) -> DataFrame:
     """One sample-sheet row per sample_id: the latest registered_at."""
@@ -94,18 +97,30 @@ def draws_with_replacement(rows: DataFrame, strata: tuple[str, ...], n: int, see
                            key: tuple[str, ...] = PAIR_KEY) -> DataFrame:
     """Exactly ``n`` uniform draws with replacement from each non-empty stratum.
 
-    Rows get seeded random positions 0..size-1 within their stratum; draw j
-    of a stratum picks position floor(u * size) with u from a hash of
-    (seed, stratum, j). The draw table has strata x n rows.
+    Draw j of a stratum takes the row at place floor(u * size) of a seeded random
+    order, with u from a hash of (seed, stratum, j). The order is cut into many
+    buckets. A first pass only counts their rows, which tells the buckets that
+    hold a drawn place; a second pass shuffles and sorts the rows of those alone.
     """
-    positioned = random_positions(rows, strata, list(key), seed)
-    sizes = positioned.groupBy(*strata).agg(F.max("_group_rows").alias("_size"))
+    bucket, order = random_order(list(key), seed, max(HASH_BUCKETS, BUCKETS_PER_DRAW * n))
+    cut = rows.withColumn("_bucket", bucket)
+    counts = cut.groupBy(*strata, "_bucket").agg(F.count(F.lit(1)).alias("_cnt")).persist()
+    before = Window.partitionBy(*strata).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*strata, "_bucket", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"))
     draw_ids = rows.sparkSession.range(1, n + 1).select(F.col("id").cast("int").alias("draw"))
     u = unit_interval(uniform_hash(seed + 7, *[F.col(c) for c in strata], F.col("draw")))
-    draws = (sizes.crossJoin(F.broadcast(draw_ids))
-             .withColumn("_pos", F.floor(u * F.col("_size")).cast("bigint"))
-             .select(*strata, "draw", "_pos"))
-    return positioned.join(bounded_broadcast(draws), [*strata, "_pos"]).drop("_pos", "_group_rows")
+    places = (counts.groupBy(*strata).agg(F.sum("_cnt").alias("_size")).crossJoin(F.broadcast(draw_ids))
+              .select(*strata, "draw", F.floor(u * F.col("_size")).cast("bigint").alias("_place")))
+    # Buckets and drawn places in one order: a place lies in the last bucket that starts before or at it.
+    line = starts.withColumn("_place", F.col("_start")).unionByName(places, allowMissingColumns=True)
+    upto = (Window.partitionBy(*strata).orderBy("_place", F.col("draw").asc_nulls_first())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = line.select(*strata, "draw", F.last("_bucket", ignorenulls=True).over(upto).alias("_bucket"),
+                        (F.col("_place") - F.last("_start", ignorenulls=True).over(upto)).alias("_inside"))
+    drawn = bounded_broadcast(found.where(F.col("draw").isNotNull()))
+    hit = cut.join(bounded_broadcast(drawn.select(*strata, "_bucket").distinct()), [*strata, "_bucket"], "left_semi")
+    inside = F.row_number().over(Window.partitionBy(*strata, "_bucket").orderBy(*order)) - 1
+    return hit.withColumn("_inside", inside.cast("bigint")).join(drawn, [*strata, "_bucket", "_inside"]).drop("_bucket", "_inside")
 
 
 def balanced_downsample(train_rows: DataFrame, n: int = 50, seed: int = 0,

@@ -48,3 +48,18 @@ def test_sample_rows_exact(spark):
     rows = _rows(spark)
     assert smp.sample_rows(rows, 20, seed=5).count() == 20
     assert smp.sample_rows(rows.limit(7), 20, seed=5).count() == 7
+
+
+def test_draws_sort_only_the_buckets_they_hit(spark):
+    rows = spark.range(200_000).select(F.col("id").alias("run_id"), F.lit(1).alias("snp_index"), F.lit(1).alias("truth_run_id"), F.lit("A A").alias("truth"))
+    drawn = smp.draws_with_replacement(rows, ("truth",), 50, seed=1)
+    assert drawn.count() == 50 and drawn.select("draw").distinct().count() == 50
+    plan = drawn._jdf.queryExecution().optimizedPlan().toString()
+    # The rows meet the drawn buckets before the window that sorts them.
+    assert plan.index("Window") < plan.index("LeftSemi")
+
+
+def test_draws_are_uniform(spark):
+    rows = spark.range(10).select(F.col("id").alias("run_id"), F.lit(1).alias("snp_index"), F.lit(1).alias("truth_run_id"), F.lit("A A").alias("truth"))
+    counts = [r["count"] for r in smp.draws_with_replacement(rows, ("truth",), 5000, seed=1).groupBy("run_id").count().collect()]
+    assert len(counts) == 10 and min(counts) > 400 and max(counts) < 600
