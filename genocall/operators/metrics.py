@@ -256,18 +256,23 @@ def software_version_effects(pairs: DataFrame, runs: DataFrame) -> DataFrame:
 
 def locus_dropout_by_dose(pairs: DataFrame, majority: float = 0.5) -> DataFrame:
     """Per locus, the highest dose at which the array's call is wrong for
-    most of the pairs (accuracy below ``1 - majority``), null when none is.
+    most people (accuracy below ``1 - majority``), null when none is.
+
+    Accuracy is the share of people for whom at least half of the scans are
+    right, so somebody who is scanned again and again counts once.
 
     Going down the titration, that is the dose where the locus first fails,
     which flags loci that fail early. Also: doses seen, failing doses, the
     accuracy at the dropout dose and the worst accuracy over all doses.
-    The first aggregate is per locus and dose (partial aggregation before
-    the shuffle); the second works on that small table.
+    The first aggregate is per locus, dose and person (partial aggregation
+    before the shuffle); the others work on ever smaller tables.
     """
-    per_dose = (pairs.groupBy("snp_index", "input_ng")
+    works = F.avg(F.col("is_correct").cast("int")) >= 0.5
+    per_person = (pairs.groupBy("snp_index", "input_ng", "sample_id")
+                  .agg(F.min("snp_name").alias("snp_name"), F.min("chrom").alias("chrom"), works.alias("works")))
+    per_dose = (per_person.groupBy("snp_index", "input_ng")
                 .agg(F.min("snp_name").alias("snp_name"), F.min("chrom").alias("chrom"),
-                     F.count(F.lit(1)).alias("rows"), F.count_if("is_correct").alias("correct"))
-                .withColumn("accuracy", F.col("correct") / F.col("rows")))
+                     (F.count_if("works") / F.count(F.lit(1))).alias("accuracy")))
     failing = F.col("accuracy") < F.lit(1.0 - majority)
     fail_dose = F.when(failing, F.col("input_ng"))
     return (per_dose.groupBy("snp_index")
@@ -278,6 +283,27 @@ def locus_dropout_by_dose(pairs: DataFrame, majority: float = 0.5) -> DataFrame:
                  F.min("accuracy").alias("worst_accuracy")))
 
 
+def consensus_genotypes(scored: DataFrame) -> DataFrame:
+    """One genotype for each person and locus from all low-input scans, as labs repeat tests of scarce DNA.
+
+    Class probabilities are multiplied over the scans, as sums of logarithms:
+    the products of hundreds of scans lie below the smallest double.
+    """
+    keys = ("model", "sample_id", "snp_index", "truth_run_id")
+    logs = [F.sum(F.ln(F.greatest(F.col(p), F.lit(5e-324)))).alias(f"_{p}") for p in PROB_COLS]
+    votes = [F.count_if(F.col("predicted") == label).alias(f"_votes{k}") for k, label in enumerate(LABELS)]
+    sums = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("scans"), F.first("truth").alias("truth"), *logs, *votes)
+    top = F.greatest(*[F.col(f"_{p}") for p in PROB_COLS])
+    powers = sums.withColumns({p: F.exp(F.col(f"_{p}") - top) for p in PROB_COLS})
+    total = F.col(PROB_COLS[0]) + F.col(PROB_COLS[1]) + F.col(PROB_COLS[2])
+    shares = powers.withColumns({p: F.col(p) / total for p in PROB_COLS})
+    near = F.greatest(*PROB_COLS) - 1e-9
+    pick = F.when(F.col(PROB_COLS[0]) >= near, 0).when(F.col(PROB_COLS[1]) >= near, 1).otherwise(2)
+    return shares.withColumn("_pick", pick).select(
+        *keys, "scans", *PROB_COLS, F.get(F.array(*map(F.lit, LABELS)), F.col("_pick")).alias("predicted"), "truth",
+        F.get(F.array(*[F.col(f"_votes{k}") for k in range(len(LABELS))]), F.col("_pick")).alias("agreeing"))
+
+
 def dose_accuracy_curve(scored: DataFrame) -> DataFrame:
     """Per model and dose over the given people: array and model accuracy."""
     return (scored.groupBy("model", "input_ng")

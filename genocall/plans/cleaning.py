@@ -11,9 +11,10 @@ from genocall.operators import metrics
 from genocall.operators import truth as truth_ops
 from genocall.plans import inputs
 from genocall.plans.sql_common import CLEAN_CTE, PAIRS_CTE
-from genocall.session import cut_lineage, fresh_work_path
 from genocall.sources import calls as call_src
 from genocall.sources.feature_store import read_or_build_features, write_partitioned
+from genocall.sources.store import publish_table, stored_table
+from genocall.sources.tables import table_path
 
 INGEST_CALLS_SQL = f"WITH {CLEAN_CTE} SELECT * FROM clean"
 
@@ -171,9 +172,12 @@ CHIP_POSITION_EFFECTS_SQL = _run_attribute_sql("chip_position")
 SOFTWARE_VERSION_EFFECTS_SQL = _run_attribute_sql("software_version")
 
 LOCUS_DROPOUT_BY_DOSE_SQL = f"""WITH {PAIRS_CTE},
+who AS (SELECT snp_index, input_ng, sample_id, min(snp_name) AS snp_name, min(chrom) AS chrom,
+               avg(is_correct::INT) >= 0.5 AS works
+        FROM pairs GROUP BY snp_index, input_ng, sample_id),
 d AS (SELECT snp_index, input_ng, min(snp_name) AS snp_name, min(chrom) AS chrom,
-             count(*) FILTER (WHERE is_correct)::DOUBLE / count(*) AS accuracy
-      FROM pairs GROUP BY snp_index, input_ng),
+             count(*) FILTER (WHERE works)::DOUBLE / count(*) AS accuracy
+      FROM who GROUP BY snp_index, input_ng),
 f AS (SELECT snp_index, max(input_ng) AS dropout_ng FROM d WHERE accuracy < 0.5 GROUP BY snp_index)
 SELECT d.snp_index, min(d.snp_name) AS snp_name, min(d.chrom) AS chrom, count(*) AS doses,
        count(*) FILTER (WHERE d.accuracy < 0.5) AS failing_doses, any_value(f.dropout_ng) AS dropout_ng,
@@ -192,12 +196,13 @@ def ingest_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     quarantine is its own table. Both are written fresh on every run, so a
     rerun on the same input gives the same tables. Without ``out_dir`` the
     clean table becomes the stored copy every later job of this input reads
-    (truth pairs, features, run quality), so the exports are cleaned once.
+    (truth pairs, features, run quality), so the exports are cleaned once, and
+    the quarantine is stored beside it.
     Returns the clean table read back from storage.
     """
     raw = inputs.raw_calls(spark, data_dir)
     if out_dir is None:
-        write_partitioned(call_src.quarantine(raw), f"{fresh_work_path(spark, 'quarantine')}", ())
+        publish_table(spark, "quarantine", [table_path(data_dir, "genotype_calls")], call_src.quarantine(raw), (), None, None)
         return inputs.publish_clean_calls(spark, data_dir)
     return _write_ingest(spark, raw, out_dir)
 
@@ -220,12 +225,11 @@ def _write_ingest(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFram
 def quarantine_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows failing validation, with the first rule each breaks.
 
-    They are written to a ``quarantine`` table of their own among the runs in
-    the work folder, and read back from it.
+    They are kept in a stored table of their own, which cleaning the same
+    exports writes too.
     """
-    path = fresh_work_path(spark, "quarantine")
-    call_src.quarantine(inputs.raw_calls(spark, data_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored_table(spark, "quarantine", [table_path(data_dir, "genotype_calls")],
+                        lambda: call_src.quarantine(inputs.raw_calls(spark, data_dir)), (), None, None)
 
 
 def truth_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,15 +61,42 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def file_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """Length and modification time of each file at or below ``path``."""
+    fs, p = _fs(spark, path)
+    versions, it = {}, fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        versions[st.getPath().toString()] = f"{st.getLen()}|{st.getModificationTime()}"
+    return versions
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if there is none."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
     """Hash of the input files' names, sizes and modification times."""
     parts = [extra]
     for path in paths:
-        fs, p = _fs(spark, path)
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        parts += [f"{file}|{version}" for file, version in file_versions(spark, path).items()]
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:20]
 
 

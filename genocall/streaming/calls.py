@@ -6,8 +6,9 @@ Every micro-batch is handled by ``foreachBatch``:
 * valid rows, normalised, go to ``changes/batch=<id>`` as they arrive (no
   shuffle: repeats are a fraction of a percent, so reducing them per batch
   would cost a shuffle and save almost nothing);
-* for stream_run_quality, the runs the batch touched get fresh counts in
-  ``run_quality/batch=<id>``.
+* if run quality is wanted, the runs the batch touched get fresh counts in
+  ``run_quality/batch=<id>``. Changes are partitioned by a bucket of the run,
+  so this reads only the buckets that the batch touched.
 
 Each batch folder is written with overwrite, so a batch replayed after a
 restart replaces its own output; the streaming checkpoint records which
@@ -19,7 +20,7 @@ replaces a newer one. Exact repeats change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genocall.schema import CLEAN_CALL_COLUMNS, GENOTYPE_CALLS
@@ -27,6 +28,9 @@ from genocall.session import bounded_broadcast
 from genocall.sources import calls as call_src
 from genocall.sources.feature_store import list_dirs
 
+# Partitions of the changes by run.
+RUN_BUCKETS = 32
+
 
 def _write_batch(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
@@ -36,13 +40,22 @@ def _batch_dirs(spark: SparkSession, root: str, name: str) -> list[str]:
     return [f"{root}/{name}/{d}" for d in list_dirs(spark, f"{root}/{name}") if d.startswith("batch=")]
 
 
-def read_clean(spark: SparkSession, root: str) -> DataFrame:
-    """The merged clean table: latest valid export per (run_id, snp_index)."""
+def run_bucket() -> Column:
+    return F.pmod(F.hash("run_id"), F.lit(RUN_BUCKETS))
+
+
+def read_clean(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame:
+    """The merged clean table: latest valid export per (run_id, snp_index).
+
+    With ``buckets`` only the files of runs in these buckets are read.
+    """
     dirs = _batch_dirs(spark, root, "changes")
     if not dirs:
         return spark.createDataFrame([], call_src.clean_schema())
-    changes = spark.read.option("basePath", f"{root}/changes").parquet(*dirs).select(*CLEAN_CALL_COLUMNS)
-    return call_src.latest_per_key(changes)
+    changes = spark.read.option("basePath", f"{root}/changes").parquet(*dirs)
+    if buckets is not None:
+        changes = changes.where(F.col("run_bucket").isin(buckets))
+    return call_src.latest_per_key(changes.select(*CLEAN_CALL_COLUMNS))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -74,10 +87,12 @@ def _handler(root: str, with_run_quality: bool):
         spark = batch.sparkSession
         batch = batch.persist()
         _write_batch(call_src.quarantine(batch), f"{root}/quarantine/batch={batch_id}")
-        _write_batch(call_src.valid_calls(batch), f"{root}/changes/batch={batch_id}")
+        changes = call_src.valid_calls(batch).withColumn("run_bucket", run_bucket())
+        changes.write.mode("overwrite").partitionBy("run_bucket").parquet(f"{root}/changes/batch={batch_id}")
         if with_run_quality:
             touched = batch.select("run_id").distinct()
-            clean = read_clean(spark, root).join(bounded_broadcast(touched), "run_id", "left_semi")
+            buckets = [row[0] for row in touched.select(run_bucket()).distinct().collect()]
+            clean = read_clean(spark, root, buckets).join(bounded_broadcast(touched), "run_id", "left_semi")
             _write_batch(run_counts(clean), f"{root}/run_quality/batch={batch_id}")
         batch.unpersist()
     return handle

@@ -126,3 +126,23 @@ def test_scoring_new_runs_is_incremental(spark, tiny):
     # A second scan of a person and dose that is already in the table.
     rescan = test.withColumn("run_id", F.col("run_id") + 1_000_000)
     assert score_runs(model, test.unionByName(rescan), root).count() == 2 * want.count()
+
+
+def test_stream_reads_a_rewritten_table_again(spark, tiny, tmp_path):
+    from genocall.plans import streams
+    from genocall.plans.cleaning import ingest_calls
+    table = pq.read_table(f"{tiny}/genotype_calls.parquet")
+    for rows in (1000, 1000, 2500):
+        if rows == 2500 or not (tmp_path / "genotype_calls.parquet").exists():
+            pq.write_table(table.slice(0, rows), tmp_path / "genotype_calls.parquet")
+        streamed = streams.stream_call_upsert(spark, str(tmp_path))
+        assert streamed.count() == ingest_calls(spark, str(tmp_path)).count()
+
+
+def test_run_counts_list_every_scan_and_no_other(spark):
+    from genocall.plans.streams import with_scans
+    # Made-up scans: one has calls under another person's number, one has none; run 9 isn't listed.
+    counts = spark.createDataFrame([(1, 7, 1.0, 4, 1, 0.75), (9, 7, 1.0, 2, 0, 1.0)],
+                                   "run_id long, sample_id long, input_ng double, calls long, no_calls long, call_rate double")
+    runs = spark.createDataFrame([(1, 5, 0.5), (2, 6, 50.0)], "run_id long, sample_id long, input_ng double")
+    assert sorted(map(tuple, with_scans(counts, runs).collect())) == [(1, 5, 0.5, 4, 1, 0.75), (2, 6, 50.0, 0, 0, None)]
