@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genocall.llm.components import connected_components
@@ -25,6 +25,8 @@ from genocall.llm.text import documents, stored, with_row_key
 ROWS, MISSED = 7, 2e-7
 MANTISSA = 10
 EMPTY = 0xFFFF
+#: Members of a group from which its pivot is chosen.
+DRAWN = 64
 
 
 def bands(percent: int) -> int:
@@ -136,38 +138,73 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 NEAR, FAR, FURTHER, NEW = range(4)
 
 
-def edits(pivot: np.ndarray, shingles: np.ndarray, percent: int) -> tuple[int, np.ndarray, np.ndarray]:
+def edits(pivot: np.ndarray, shingles: np.ndarray, percent: int, usual: np.ndarray, made: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     """What tells a shingle set from a pivot's: :data:`NEAR` or :data:`FAR`, the first edits, and further ones if far.
 
-    Edits are shingles that one of both sets lacks, the added ones first. Two
-    linked sets differ in few shingles, so if one of them is far from the pivot
-    they must have made many of the same edits: by counting, two far sets have
-    one of their first edits in common, and a far and a near set one of the
-    near one's first and of the far one's first or further edits.
+    Edits are shingles that one of both sets lacks, those last that many make:
+    ``usual`` ones, sorted, with how often each was ``made``. Two linked sets
+    differ in few shingles, so if one of them is far from the pivot they must
+    have made many of the same edits: by counting, two far sets have one of
+    their first edits in common, and a far and a near set one of the near one's
+    first and of the far one's first or further edits. That holds for any order
+    of the edits; this one parts sets that have only usual edits in common.
     """
-    added = np.setdiff1d(shingles, pivot, assume_unique=True)
-    changed = np.concatenate([added, np.setdiff1d(pivot, shingles, assume_unique=True)])
+    changed = np.setxor1d(shingles, pivot, assume_unique=True)
+    if len(usual):
+        at = np.minimum(np.searchsorted(usual, changed), len(usual) - 1)
+        changed = changed[np.argsort(np.where(usual[at] == changed, made[at], 0), kind="stable")]
     apart, whole = 100 - percent, 100 + percent
-    first = -(-(whole * len(changed) + apart * (len(shingles) - len(pivot))) // (2 * whole))
+    # Sets linked to this one differ from it in fewer shingles than that.
+    most = apart * len(shingles) // percent + 1
+    first = min(-(-(whole * len(changed) + apart * (len(shingles) - len(pivot))) // (2 * whole)), most)
     if whole * len(changed) <= apart * (len(shingles) + len(pivot)):
         return NEAR, changed[:first], changed[:0]
-    return FAR, changed[:first], changed[first:apart * len(shingles) // percent + 1]
+    return FAR, changed[:first], changed[first:most]
+
+
+def _centred(groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """``groups`` (``pivot``, ``node``, ``component``) with a better pivot each, its component and its usual edits.
+
+    Among a few members of a group, drawn by hash, the one most like the others
+    is the new pivot: it has the fewest edits of its own, which all others would
+    share. The draw decides how fast sets are told apart, never which are linked.
+    """
+    def centre(group: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")]
+        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+        # What the distances to all others add up to, less what is equal for all.
+        apart = [len(sets) * len(s) - 2 * counts[np.searchsorted(shingles, s)].sum() for s in sets]
+        best = int(np.lexsort((group.column("node").to_numpy(), apart))[0])
+        counts[np.searchsorted(shingles, sets[best])] *= -1
+        made = np.where(counts < 0, len(sets) + counts, counts)
+        usual = made > 1
+        return pa.table({"pivot": group.column("pivot").slice(0, 1), "centre": group.column("node").slice(best, 1),
+                         "centre_component": group.column("component").slice(best, 1),
+                         "usual": pa.array([shingles[usual].tobytes()], pa.binary()),
+                         "made": pa.array([made[usual].astype(np.uint8).tobytes()], pa.binary())})
+
+    turn = F.row_number().over(Window.partitionBy("pivot").orderBy(F.xxhash64("node"), "node"))
+    drawn = stored(groups.withColumn("turn", turn).where(F.col("turn") <= DRAWN).drop("turn"), "drawn-members")
+    centres = stored(drawn.join(_shingles(docs, drawn.select("node")), "node").groupBy("pivot").applyInArrow(
+        centre, "pivot bigint, centre bigint, centre_component bigint, usual binary, made binary"), "centres")
+    return groups.join(centres, "pivot").where("node != centre").drop("pivot").withColumnRenamed("centre", "pivot")
 
 
 def _edited_alike(pairs: DataFrame, docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of different components that made an edit of the same pivot, and new links to pivots.
 
-    ``pairs`` has ``pivot``, ``node`` and the latter's ``component``.
+    ``pairs`` are those of :func:`_centred`.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, sizes, roles, rows = [], [], [], []
-            pivots, components = (batch.column(name).to_numpy() for name in ("pivot", "component"))
-            for i, (a, b) in enumerate(zip(batch.column("set_a"), batch.column("set_b"))):
-                role, first, further = edits(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)), percent)
+            pivots, components, theirs = (batch.column(name).to_numpy() for name in ("pivot", "component", "centre_component"))
+            for i, (a, b, usual, made) in enumerate(zip(*(batch.column(name) for name in ("set_a", "set_b", "usual", "made")))):
+                a, b, usual = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b, usual))
+                role, first, further = edits(a, b, percent, usual, np.frombuffer(made.as_buffer(), np.uint8))
                 seed = mix(pivots[i:i + 1].view(np.uint64))
                 parts = [(role, mix(first ^ seed)), (FURTHER, mix(further ^ seed))]
-                if role == NEAR and components[i] != pivots[i]:
+                if role == NEAR and components[i] != theirs[i]:
                     parts.append((NEW, pivots[i:i + 1]))
                 for role, part in parts:
                     keys.append(part.view(np.int64))
@@ -180,7 +217,7 @@ def _edited_alike(pairs: DataFrame, docs: DataFrame, percent: int) -> tuple[Data
                     [pa.array(np.concatenate(keys)), batch.column("node").take(pa.array(row)), pa.array(components[row]),
                      pa.array(np.repeat(roles, sizes).astype(np.int32))], ["edit", "node", "component", "role"])
 
-    made = stored(_with_sets(pairs, docs, "pivot", "node").select("pivot", "node", "component", "set_a", "set_b").mapInArrow(
+    made = stored(_with_sets(pairs, docs, "pivot", "node").mapInArrow(
         find, "edit bigint, node bigint, component bigint, role int"), "edits")
     contested = made.where(F.col("role") != NEW).groupBy("edit").agg(
         F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("edit")
@@ -231,8 +268,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     sizes = grouped.groupBy("component").agg((F.count("*") * 2 ** 20 + F.pmod(F.xxhash64("component"), F.lit(2 ** 20))).alias("size"))
     pivots = grouped.select("band", "component").distinct().join(sizes, "component").groupBy("band").agg(
         F.max_by("component", "size").alias("pivot"), F.count("*").alias("components")).where("components > 1")
-    apart = stored(grouped.join(pivots, "band").where("node != pivot").select("pivot", "node", "component").distinct(), "apart")
-    rest, near = _edited_alike(apart, docs, percent)
+    apart = stored(grouped.join(pivots, "band").select("pivot", "node", "component").distinct(), "apart")
+    rest, near = _edited_alike(_centred(apart, docs), docs, percent)
     found = connected_components(links.union(near).union(verify(rest)))
 
     linked = stored(classes.select("node", "least").join(found, "node"), "linked-sets")

@@ -236,7 +236,10 @@ def test_linked_sets_make_the_same_edits(percent):
         common = rng.integers(0, 400, rng.integers(0, 70))
         x, y = (np.setxor1d(pivot, np.unique(np.append(common, rng.integers(0, 400, rng.integers(0, 25)))).astype(np.uint64)) for _ in "xy")
         shared = len(np.intersect1d(x, y))
-        (role_x, first_x, further_x), (role_y, first_y, further_y) = near_duplicates.edits(pivot, x, percent), near_duplicates.edits(pivot, y, percent)
+        # Any edits may count as usual ones.
+        usual = np.unique(rng.integers(0, 400, rng.integers(0, 60))).astype(np.uint64)
+        made = rng.integers(2, 60, len(usual)).astype(np.uint8)
+        (role_x, first_x, further_x), (role_y, first_y, further_y) = (near_duplicates.edits(pivot, z, percent, usual, made) for z in (x, y))
         if 100 * shared >= percent * (len(x) + len(y) - shared) and near_duplicates.FAR in (role_x, role_y):
             linked += 1
             if role_x != role_y:
