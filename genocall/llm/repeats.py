@@ -1,12 +1,11 @@
-"""Removes passages that repeat earlier documents, by a logarithmic family of sparse suffix arrays.
-
-Of the suffixes of all texts only those are indexed that begin at an anchor: the
-place with the smallest hash among the ``ANCHOR``-byte strings inside some
-``LENGTH``-byte string. Equal strings have equal anchors, so no match is lost,
-and about one suffix in 16 is kept. Each batch of documents becomes an array
-sorted by the suffixes' first bytes (by their hash); arrays of equal size merge
-into one of the next level. Documents are then merge-scanned against the levels,
-and only what starts like a suffix of another document is compared in full.
+"""Removes passages that repeat earlier documents, by levelled runs of anchor hashes.
+
+An anchor is the place with the smallest hash among the ``ANCHOR``-byte strings
+inside some ``LENGTH``-byte string. Equal strings have equal anchors, so no match
+is lost, and about one place in 16 is one. Each batch of documents becomes a run
+of its anchors' hashes with document counts; runs of equal size merge into one
+of the next level. Strings are then compared by hashes, and only those whose
+anchor several documents hold.
 """
 
 from __future__ import annotations
@@ -30,6 +29,8 @@ ANCHOR = 20
 PLACES = LENGTH - ANCHOR + 1
 #: Strings that are passed on at once.
 BATCH = 500_000
+#: Bits of the largest sieve (64 MB), and of one part of it.
+SIEVE_BITS, PART_BITS = 1 << 29, 1 << 15
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(50).integers(1, 2 ** 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,7 +102,7 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _anchors(docs: DataFrame) -> DataFrame:
-    """``anchor`` of every suffix to index, once for each document."""
+    """The hash of every ``anchor``, once for each document."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, anchor, *_ in _runs(batch):
@@ -113,12 +114,42 @@ def _anchors(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(find, "anchor bigint")
 
 
-def _suffixes(docs: DataFrame) -> DataFrame:
-    """Every run of strings with its ``anchor``, the hash of its bytes (``content``) and its ``mark``."""
+def sieve(anchors: DataFrame) -> np.ndarray:
+    """Bits that are set for every hash in ``anchors`` and for few others.
+
+    There are eight bits or more for each hash until the sieve has its full
+    size. Beyond that it lets more through, but still loses none.
+    """
+    bits = min(max(PART_BITS, 1 << (8 * anchors.count()).bit_length()), SIEVE_BITS)
+
+    def fill(rows: pa.Table) -> pa.Table:
+        part = np.zeros(PART_BITS, bool)
+        part[rows["place"].to_numpy() % PART_BITS] = True
+        return pa.table({"part": rows["part"][:1], "bits": pa.array([np.packbits(part).tobytes()], pa.binary())})
+
+    place = F.pmod("anchor", F.lit(bits))
+    parts = anchors.select(place.alias("place"), F.floor(place / PART_BITS).cast("int").alias("part"))
+    filled = np.zeros((bits // PART_BITS, PART_BITS // 8), np.uint8)
+    for row in parts.groupBy("part").applyInArrow(fill, "part int, bits binary").collect():
+        filled[row.part] = np.frombuffer(row.bits, np.uint8)
+    return filled.ravel()
+
+
+def _suffixes(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Runs of strings with their ``anchor``, the hash of their bytes (``content``) and their ``mark``.
+
+    All runs whose anchor is in ``repeated`` are there, and few others.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(sieve(repeated))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = shared.value
         for batch in batches:
             ids, tags = (batch.column(name).to_numpy() for name in ("row_id", "row_text"))
-            for text, anchor, content, first, offset, count in _runs(batch):
+            for runs in _runs(batch):
+                place = runs[1] & np.uint64(8 * len(held) - 1)
+                passed = held[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1 > 0
+                text, anchor, content, first, offset, count = (values[passed] for values in runs)
                 mark = marks_of(tag_of(tags[text]), first, offset, count)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (ids[text], anchor.view(np.int64), content.view(np.int64), mark)], ["row_id", "anchor", "content", "mark"])
@@ -126,28 +157,28 @@ def _suffixes(docs: DataFrame) -> DataFrame:
     return docs.select("row_id", "row_text", "text").mapInArrow(find, "row_id bigint, anchor bigint, content bigint, mark bigint")
 
 
-class SuffixLevels:
-    """Sorted arrays of suffixes in the shared work folder; level n holds 2**n batches or nothing."""
+class AnchorLevels:
+    """Runs of anchor hashes in the shared work folder; level n holds 2**n batches or nothing."""
 
     def __init__(self) -> None:
         self.levels: list[DataFrame | None] = []
 
     def add(self, docs: DataFrame) -> None:
-        """Index a batch; arrays of equal size merge on the way up."""
-        array, level = _anchors(docs).groupBy("anchor").agg(F.count("*").alias("docs")), 0
+        """Index a batch; runs of equal size merge on the way up."""
+        run, level = _anchors(docs).groupBy("anchor").agg(F.count("*").alias("docs")), 0
         while level < len(self.levels) and self.levels[level] is not None:
-            array, self.levels[level] = self._merge([self.levels[level], array]), None
+            run, self.levels[level] = self._merge([self.levels[level], run]), None
             level += 1
         self.levels += [None] * (level + 1 - len(self.levels))
-        self.levels[level] = stored(array.sortWithinPartitions("anchor"), f"suffixes-{level}")
+        self.levels[level] = stored(run, f"anchors-{level}")
 
     @staticmethod
-    def _merge(arrays: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, arrays).groupBy("anchor").agg(F.sum("docs").alias("docs"))
+    def _merge(runs: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, runs).groupBy("anchor").agg(F.sum("docs").alias("docs"))
 
     def repeated(self) -> DataFrame:
         """Anchors that several documents hold."""
-        return self._merge([array for array in self.levels if array is not None]).where("docs > 1").select("anchor")
+        return self._merge([run for run in self.levels if run is not None]).where("docs > 1").select("anchor")
 
 
 Runs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -202,12 +233,11 @@ def _owned(rows: DataFrame) -> DataFrame:
 
 def repeated_strings(keyed: DataFrame, batches: int = 3) -> DataFrame:
     """Marks (``row_id``, ``mark``) of all strings of ``LENGTH`` bytes that a smaller ``row_id`` holds too."""
-    levels = SuffixLevels()
+    levels = AnchorLevels()
     for batch in range(batches):
         levels.add(keyed.where(F.pmod(F.xxhash64("row_id"), F.lit(batches)) == batch))
-    repeated = stored(levels.repeated(), "repeated-suffixes")
-    held = stored(_suffixes(keyed).join(repeated, "anchor", "left_semi"), "held-suffixes")
-    owned = stored(_owned(held), "owned-suffixes")
+    held = stored(_suffixes(keyed, stored(levels.repeated(), "repeated-anchors")), "held-strings")
+    owned = stored(_owned(held), "owned-strings")
     # Where the bytes around an anchor vary, single strings decide; one document speaks for each variant.
     # Only variants that agree on one side of the anchor can have a string in common.
     varied = owned.select("anchor", "content").distinct().groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
