@@ -18,6 +18,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\f\r"
 #: What separates letter-and-digit words; every character beyond ASCII belongs to a word.
 NOT_ALNUM = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Makes Spark delete a query's shuffle files as soon as it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Stands for a null document id where ids are compared or joined.
 NO_ID = -(2 ** 63)
 
@@ -75,9 +77,15 @@ def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     This cuts the lineage, survives lost executors, and tells Spark the real
-    size, by which it decides whether to broadcast the table in a join.
+    size, by which it decides whether to broadcast the table in a join. The
+    shuffle files behind the table are deleted, since nothing reads them again.
     """
     spark = df.sparkSession
     path = fresh_work_path(spark, name)
-    df.write.partitionBy(*partition_by).parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.partitionBy(*partition_by).parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
