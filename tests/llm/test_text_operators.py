@@ -300,6 +300,21 @@ def test_benchmark_passages(spark, folder):
         assert row.items_sha256 == hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
 
 
+def test_attention_weights_survive_a_round_trip():
+    model, other = language_model.Attention(1), language_model.Attention(2)
+    other.load(model.flat())
+    assert all(np.array_equal(model.weights[name], other.weights[name]) for name in model.weights)
+
+
+def test_order_is_learned_from_one_very_long_text(spark):
+    colours = "red green blue yellow " * 10_000
+    rows = [(1, colours, False), (2, colours[:400], True), (3, None, True), (4, "", False), (4, "", False)]
+    scored = {row.doc_id: row for row in language_model.score(
+        spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert scored[1].train_tokens == 40_003 and scored[3].n_tokens == scored[4].n_tokens == 1
+    assert scored[2].score > scored[2].base_score / 3
+
+
 def without_repeats(rows):
     """Brute force: (id, bytes, removed bytes, removed runs, hash of the rest) of each (id, text)."""
     size, first = repeats.LENGTH, {}
