@@ -77,21 +77,19 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
     """Add ``n_repeat_words`` from ``words``.
 
     Most texts repeat no three-word window, which a distinct count of the
-    windows' hashes shows. In the others the hash's low bits are replaced by
-    the window's position (as many bits as the text needs); sorting then puts
-    equal windows side by side, and the words they cover are counted once.
+    windows' hashes shows. In the others the hashes are sorted with their
+    positions, which puts equal windows side by side, and the words they cover
+    are counted once.
     """
     hashed = docs.withColumn("windows", F.transform(
         F.slice("words", F.lit(1), F.greatest(F.size("words") - 2, F.lit(0))),
         lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2))))
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    placed = hashed.withColumn("mask", F.expr("shiftleft(-1L, length(bin(size(words))))")).withColumn(
-        "placed", F.when(repeats, F.sort_array(F.transform(
-            "windows", lambda w, i: w.bitwiseAND(F.col("mask")).bitwiseOR(i.cast("long"))))))
-    same = lambda a, b: F.coalesce(a.bitwiseXOR(b).bitwiseAND(F.col("mask")) == 0, F.lit(False))
+    placed = hashed.withColumn("placed", F.when(repeats, F.sort_array(F.transform(
+        "windows", lambda w, i: F.struct(w.alias("hash"), i.alias("place"))))))
+    same = lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False))
     found = placed.withColumn("found", F.transform(
-        F.filter("placed", lambda w, i: same(w, F.get("placed", i - 1)) | same(w, F.get("placed", i + 1))),
-        lambda w: w.bitwiseAND(F.bitwise_not("mask"))))
+        F.filter("placed", lambda w, i: same(w, F.get("placed", i - 1)) | same(w, F.get("placed", i + 1))), lambda w: w["place"]))
     covered = F.concat("found", F.transform("found", lambda i: i + 1), F.transform("found", lambda i: i + 2))
     return found.withColumn("n_repeat_words", F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)))
 
