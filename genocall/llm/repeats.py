@@ -15,12 +15,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genocall.llm.shingles import mix, slices
 from genocall.llm.subwords import text_bytes
-from genocall.llm.text import documents, stored, with_row_key
+from genocall.llm.text import Scratch, documents, with_row_key
 
 #: Bytes of the shortest passage that is removed.
 LENGTH = 50
@@ -160,25 +160,36 @@ def _suffixes(docs: DataFrame, repeated: DataFrame) -> DataFrame:
 class AnchorLevels:
     """Runs of anchor hashes in the shared work folder; level n holds 2**n batches or nothing."""
 
-    def __init__(self) -> None:
-        self.levels: list[DataFrame | None] = []
+    def __init__(self, scratch: Scratch) -> None:
+        self.scratch = scratch
+        self.levels: list[tuple[str, DataFrame] | None] = []
+        self.batches = 0
 
     def add(self, docs: DataFrame) -> None:
         """Index a batch; runs of equal size merge on the way up."""
-        run, level = _anchors(docs).groupBy("anchor").agg(F.count("*").alias("docs")), 0
+        run, level, merged = _anchors(docs).groupBy("anchor").agg(F.count("*").alias("docs")), 0, []
         while level < len(self.levels) and self.levels[level] is not None:
-            run, self.levels[level] = self._merge([self.levels[level], run]), None
+            name, other = self.levels[level]
+            run, self.levels[level] = self._merge([other, run]), None
+            merged.append(name)
             level += 1
         self.levels += [None] * (level + 1 - len(self.levels))
-        self.levels[level] = stored(run, f"anchors-{level}")
+        self.batches += 1
+        name = f"anchors-{self.batches}"
+        self.levels[level] = name, self.scratch.stored(run, name)
+        self.scratch.delete(*merged)
 
     @staticmethod
     def _merge(runs: list[DataFrame]) -> DataFrame:
         return reduce(DataFrame.union, runs).groupBy("anchor").agg(F.sum("docs").alias("docs"))
 
     def repeated(self) -> DataFrame:
-        """Anchors that several documents hold."""
-        return self._merge([run for run in self.levels if run is not None]).where("docs > 1").select("anchor")
+        """Anchors that several documents hold. They are stored in place of the levels."""
+        held = [level for level in self.levels if level is not None]
+        found = self.scratch.stored(self._merge([run for _, run in held]).where("docs > 1").select("anchor"), "repeated-anchors")
+        self.scratch.delete(*(name for name, _ in held))
+        self.levels = []
+        return found
 
 
 Runs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -228,25 +239,30 @@ def _hashed(docs: DataFrame, marks: DataFrame, choose: Callable[..., tuple[np.nd
 
 def _owned(rows: DataFrame) -> DataFrame:
     """``rows`` with ``owner``, the smallest ``row_id`` that has the same ``content``."""
-    return rows.join(rows.groupBy("content").agg(F.min("row_id").alias("owner")), "content")
+    return rows.withColumn("owner", F.min("row_id").over(Window.partitionBy("content")))
 
 
 def repeated_strings(keyed: DataFrame, batches: int = 3) -> DataFrame:
     """Marks (``row_id``, ``mark``) of all strings of ``LENGTH`` bytes that a smaller ``row_id`` holds too."""
-    levels = AnchorLevels()
+    scratch = Scratch(keyed.sparkSession)
+    levels = AnchorLevels(scratch)
     for batch in range(batches):
         levels.add(keyed.where(F.pmod(F.xxhash64("row_id"), F.lit(batches)) == batch))
-    held = stored(_suffixes(keyed, stored(levels.repeated(), "repeated-anchors")), "held-strings")
-    owned = stored(_owned(held), "owned-strings")
+    # An owner's strings are compared further on; of all others only the marks are kept.
+    first = F.col("owner") == F.col("row_id")
+    owned = scratch.stored(_owned(_suffixes(keyed, levels.repeated())).select(
+        "row_id", "mark", *(F.when(first, F.col(name)).alias(name) for name in ("anchor", "content"))), "owned-strings")
+    scratch.delete("repeated-anchors")
     # Where the bytes around an anchor vary, single strings decide; one document speaks for each variant.
     # Only variants that agree on one side of the anchor can have a string in common.
-    varied = owned.select("anchor", "content").distinct().groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    leaders = owned.where("owner = row_id").join(varied, "anchor", "left_semi").select("row_id", "mark")
-    sides = stored(_hashed(keyed, leaders, _sides), "sides")
+    owners = owned.where("anchor IS NOT NULL")
+    varied = owners.select("anchor", "content").distinct().groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    sides = scratch.stored(_hashed(keyed, owners.join(varied, "anchor", "left_semi").select("row_id", "mark"), _sides), "sides")
     alike = sides.groupBy("content").agg(F.count("*").alias("n")).where("n > 1")
-    single = _owned(stored(_hashed(keyed, sides.join(alike, "content", "left_semi"), _each), "single-strings"))
-    return owned.union(single.select(F.col("content"), "row_id", F.lit(0).alias("anchor"), "mark", "owner").select(owned.columns)).where(
-        "owner < row_id").select("row_id", "mark")
+    single = _owned(_hashed(keyed, sides.join(alike, "content", "left_semi"), _each)).where("owner < row_id")
+    single = scratch.stored(single.select("row_id", "mark"), "single-strings")
+    scratch.delete("sides")
+    return owned.where("anchor IS NULL").select("row_id", "mark").union(single)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

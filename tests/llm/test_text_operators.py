@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ import corpus_pipeline
 from genocall.llm import decontaminate, language_model, licenses, lines, near_duplicates, packing, personal_data, quality, repeats, shards
 from genocall.llm.components import connected_components
 from genocall.llm.subwords import subwords
-from genocall.llm.text import with_row_key
+from genocall.llm.text import documents, with_row_key
+from genocall.session import fresh_work_path
 
 SPACE = " \t\n\x0b\f\r"
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -361,3 +363,12 @@ def test_subwords_at_odd_white_space():
     texts = ["a  b", "a \n", " a  ", "", "x\n\n Foo", "don't 's", "　 z é  ü\t\tq", "tail  ", " 1 2  3", "€ 5 “hi” ’s  \n  x", None]
     ids, bounds = subwords().encode(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [subwords().encoding.encode_ordinary(text or "") for text in texts]
+
+
+def test_repeated_passages_leave_few_stored_tables(spark, folder):
+    runs = Path(fresh_work_path(spark, "any")).parent
+    before = {path.name for path in runs.glob("*")}
+    marks = repeats.repeated_strings(with_row_key(documents(spark, folder)))
+    assert marks.count()
+    left = {path.name.rsplit("-", 1)[0] for path in runs.glob("*") if path.name not in before}
+    assert left == {"owned-strings", "single-strings"}
