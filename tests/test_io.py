@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from genocall.plans import inputs
+from genocall.schema import GENOTYPE_CALLS
 from genocall.sources.exports import read_predictions, write_predictions
 from genocall.streaming import calls as stream_calls
 
@@ -146,3 +147,17 @@ def test_run_counts_list_every_scan_and_no_other(spark):
                                    "run_id long, sample_id long, input_ng double, calls long, no_calls long, call_rate double")
     runs = spark.createDataFrame([(1, 5, 0.5), (2, 6, 50.0)], "run_id long, sample_id long, input_ng double")
     assert sorted(map(tuple, with_scans(counts, runs).collect())) == [(1, 5, 0.5, 4, 1, 0.75), (2, 6, 50.0, 0, 0, None)]
+
+
+def one_run(spark, loci=300):
+    """Made-up calls of one run."""
+    values = {"run_id": F.lit(1), "sample_id": F.lit(5), "input_ng": F.lit(0.1), "snp_index": F.col("id"), "allele1_ab": F.lit("A"), "allele2_ab": F.lit("B")}
+    return spark.range(loci).select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in GENOTYPE_CALLS.fields))
+
+
+def test_one_run_is_cleaned_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(stream_calls.call_src, "PART_ROWS", 10)
+    monkeypatch.setattr(stream_calls.call_src, "TASK_ROWS", 25)
+    parted = stream_calls.call_src.clean_calls(one_run(spark), by_run=True)
+    assert parted.select(F.spark_partition_id()).distinct().count() > 4
+    assert sorted(row.snp_index for row in parted.collect()) == list(range(300))
