@@ -84,8 +84,8 @@ def read_run_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def _handler(root: str, with_run_quality: bool):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Each step reads the columns it needs from the files again; a cached batch would be many times their size.
         spark = batch.sparkSession
-        batch = batch.persist()
         _write_batch(call_src.quarantine(batch), f"{root}/quarantine/batch={batch_id}")
         changes = call_src.valid_calls(batch).withColumn("run_bucket", run_bucket())
         changes.write.mode("overwrite").partitionBy("run_bucket").parquet(f"{root}/changes/batch={batch_id}")
@@ -94,7 +94,6 @@ def _handler(root: str, with_run_quality: bool):
             buckets = [row[0] for row in touched.select(run_bucket()).distinct().collect()]
             clean = read_clean(spark, root, buckets).join(bounded_broadcast(touched), "run_id", "left_semi")
             _write_batch(run_counts(clean), f"{root}/run_quality/batch={batch_id}")
-        batch.unpersist()
     return handle
 
 

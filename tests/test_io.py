@@ -155,6 +155,15 @@ def one_run(spark, loci=300):
     return spark.range(loci).select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in GENOTYPE_CALLS.fields))
 
 
+def test_stream_batches_are_not_cached(spark, tmp_path, monkeypatch):
+    one_run(spark).coalesce(1).write.parquet(f"{tmp_path}/calls")
+    cached, quarantine = [], stream_calls.call_src.quarantine
+    monkeypatch.setattr(stream_calls.call_src, "quarantine", lambda batch: cached.append(batch.is_cached) or quarantine(batch))
+    stream_calls.run_stream(spark, f"{tmp_path}/calls", f"{tmp_path}/out")
+    assert cached == [False]
+    assert stream_calls.read_clean(spark, f"{tmp_path}/out").count() == 300
+
+
 def test_one_run_is_cleaned_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(stream_calls.call_src, "PART_ROWS", 10)
     monkeypatch.setattr(stream_calls.call_src, "TASK_ROWS", 25)
