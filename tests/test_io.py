@@ -151,7 +151,7 @@ def test_run_counts_list_every_scan_and_no_other(spark):
 
 def one_run(spark, loci=300):
     """Made-up calls of one run."""
-    values = {"run_id": F.lit(1), "sample_id": F.lit(5), "input_ng": F.lit(0.1), "snp_index": F.col("id"), "allele1_ab": F.lit("A"), "allele2_ab": F.lit("B")}
+    values = {"run_id": F.col("id") * 0 + 1, "sample_id": F.lit(5), "input_ng": F.lit(0.1), "snp_index": F.col("id"), "allele1_ab": F.lit("A"), "allele2_ab": F.lit("B")}
     return spark.range(loci).select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in GENOTYPE_CALLS.fields))
 
 
@@ -168,5 +168,10 @@ def test_one_run_is_cleaned_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(stream_calls.call_src, "PART_ROWS", 10)
     monkeypatch.setattr(stream_calls.call_src, "TASK_ROWS", 25)
     parted = stream_calls.call_src.clean_calls(one_run(spark), by_run=True)
-    assert parted.select(F.spark_partition_id()).distinct().count() > 4
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # which would join such small parts
+    try:
+        tasks = {row.task for row in parted.select("snp_index", F.spark_partition_id().alias("task")).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tasks) > 4
     assert sorted(row.snp_index for row in parted.collect()) == list(range(300))
