@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from genocall.operators import sampling as smp
+from genocall.session import cut_lineage
 
 # Made-up pair rows: three strata of very different sizes.
 def _rows(spark):
@@ -63,3 +64,10 @@ def test_draws_are_uniform(spark):
     rows = spark.range(10).select(F.col("id").alias("run_id"), F.lit(1).alias("snp_index"), F.lit(1).alias("truth_run_id"), F.lit("A A").alias("truth"))
     counts = [r["count"] for r in smp.draws_with_replacement(rows, ("truth",), 5000, seed=1).groupBy("run_id").count().collect()]
     assert len(counts) == 10 and min(counts) > 400 and max(counts) < 600
+
+
+def test_cut_tables_are_stored_by_column(spark):
+    rows = spark.createDataFrame([(1, None), (None, "b")], "id long, name string")
+    cut = cut_lineage(rows)
+    assert sorted(cut.collect(), key=str) == sorted(rows.collect(), key=str) and cut.schema == rows.schema
+    assert all(name.endswith(".zstd.parquet") for name in cut.inputFiles()) and cut.inputFiles()
