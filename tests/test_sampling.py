@@ -66,6 +66,16 @@ def test_draws_are_uniform(spark):
     assert len(counts) == 10 and min(counts) > 400 and max(counts) < 600
 
 
+def test_calibration_leaves_the_rows_to_fit_unshuffled(spark):
+    # Made-up training rows; a broadcast needs no exchange by key.
+    rows = spark.range(300).selectExpr("id AS run_id", "id AS snp_index", "id AS truth_run_id", "element_at(array('A A', 'A B', 'B B'), int(id % 3) + 1) AS truth")
+    fit, drawn = smp.calibration_sides(rows, 20)
+    split = smp.calibration_split(rows, 20)
+    assert {r.run_id for r in fit.collect()} == {r.run_id for r in split.where("side = 'fit'").collect()}
+    assert sorted((r.run_id, r.draw) for r in drawn.collect()) == sorted((r.run_id, r.draw) for r in split.where("side = 'calibration'").collect())
+    assert "hashpartitioning" not in fit._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+
+
 def test_cut_tables_are_stored_by_column(spark):
     rows = spark.createDataFrame([(1, None), (None, "b")], "id long, name string")
     cut = cut_lineage(rows)
