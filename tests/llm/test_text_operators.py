@@ -317,6 +317,30 @@ def test_order_is_learned_from_one_very_long_text(spark):
     assert scored[2].score > scored[2].base_score / 3
 
 
+def test_every_training_text_shapes_the_classes(spark, monkeypatch):
+    made = []
+    classes = language_model.word_classes
+    monkeypatch.setattr(language_model, "word_classes", lambda counts, traits: made.append((counts, traits)) or classes(counts, traits))
+    # More texts than a sample would hold, and one whose end lies far from its start.
+    texts = [f"plain text {i}" for i in range(4000)] + ["long " * 20_000 + "end"]
+    rows = [(i, text, i % 7 == 2) for i, text in enumerate(texts)]
+    language_model.score(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3))
+    _, subword, which, bounds = language_model.word_stream(pa.array([text for _, text, held_out in rows if not held_out]))
+    (counts, traits), = made
+    assert np.array_equal(counts, np.bincount(subword[which], minlength=language_model.VOCABULARY))
+    assert np.allclose(traits, language_model.text_traits(subword[which], bounds), atol=0.1)
+
+
+def test_training_predicts_every_word(monkeypatch):
+    seen = []
+    monkeypatch.setattr(language_model.Attention, "forward", lambda self, inputs: (None, None))
+    monkeypatch.setattr(language_model.Attention, "gradients", lambda self, logits, saved, targets: seen.append(targets) or {})
+    for length in (1, 20, 33, 34, 500_000):
+        seen.clear()
+        language_model.Attention().fit(np.arange(1000, 1000 + length), 0.01)
+        assert set(np.unique(np.concatenate([targets.ravel() for targets in seen]))) >= set(range(1000, 1000 + length))
+
+
 def without_repeats(rows):
     """Brute force: (id, bytes, removed bytes, removed runs, hash of the rest) of each (id, text)."""
     size, first = repeats.LENGTH, {}
