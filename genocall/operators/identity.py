@@ -11,15 +11,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genocall.functions.genotype import called_code
 from genocall.schema import LABELS, TRUTH_NG
 
-#: Runs and loci of a block.
-RUN_BLOCK = 1024
+#: Runs and loci of a block: at most about a million calls, which a task holds in memory.
+RUN_BLOCK = 512
 LOCUS_BLOCK = 2048
 #: n_kl counts the shared loci called k in the first run and l in the other (codes of genotypes).
 PAIR_COUNTS = [f"n_{k}{l}" for k in range(len(LABELS)) for l in range(len(LABELS))]
@@ -35,33 +35,31 @@ def genotype_pairs(first: DataFrame, others: DataFrame) -> DataFrame:
 
     def side(table: DataFrame, own: int) -> DataFrame:
         names = ["block", "other_block"] if own == 0 else ["other_block", "block"]
-        return table.select(F.col("run_id").alias("run"), F.col("snp_index").alias("locus"), called_code("called").alias("code"),
+        return table.select(F.col("run_id").alias("run"), F.pmod("snp_index", F.lit(LOCUS_BLOCK)).cast("short").alias("locus"),
+                            called_code("called").cast("byte").alias("code"),
                             F.floor(F.col("snp_index") / LOCUS_BLOCK).alias("loci"),
                             F.pmod(F.xxhash64("run_id"), F.lit(blocks[own])).cast("int").alias(names[0]),
                             F.explode(F.sequence(F.lit(0), F.lit(blocks[1 - own] - 1))).alias(names[1]))
 
     keys = ["loci", "block", "other_block"]
     pairs = side(first, 0).groupBy(*keys).cogroup(side(others, 1).groupBy(*keys))
-    counts = pairs.applyInPandas(_count_pairs(), "run_id long, other_run_id long, " + ", ".join(f"{name} long" for name in PAIR_COUNTS))
+    counts = pairs.applyInArrow(_count_pairs(), "run_id long, other_run_id long, " + ", ".join(f"{name} long" for name in PAIR_COUNTS))
     return counts.groupBy("run_id", "other_run_id").agg(*(F.sum(name).alias(name) for name in PAIR_COUNTS))
 
 
-def _count_pairs() -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def count(first: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        loci = np.intersect1d(first["locus"], others["locus"])
-        runs, calls = [], []
-        for table in (first, others):
-            table = table[table["locus"].isin(loci)]
-            ids, run = np.unique(table["run"].to_numpy(), return_inverse=True)
-            one_hot = np.zeros((len(LABELS), len(ids), len(loci)), np.float32)
-            one_hot[table["code"].to_numpy(), run, np.searchsorted(loci, table["locus"])] = 1
-            runs.append(ids)
-            calls.append(one_hot)
-        found = np.stack([a @ b.T for a in calls[0] for b in calls[1]], axis=-1).astype(np.int64)
-        at, other = np.nonzero(found.sum(axis=-1))
-        out = pd.DataFrame({"run_id": runs[0][at], "other_run_id": runs[1][other]})
-        out[PAIR_COUNTS] = found[at, other]
-        return out
+def _count_pairs() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def calls_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        ids, run = np.unique(table["run"].to_numpy(), return_inverse=True)
+        one_hot = np.zeros((len(LABELS), len(ids), LOCUS_BLOCK), np.float32)
+        one_hot[table["code"].to_numpy(), run, table["locus"].to_numpy()] = 1
+        return ids, one_hot
+
+    def count(first: pa.Table, others: pa.Table) -> pa.Table:
+        (ids, calls), (other_ids, other_calls) = calls_of(first), calls_of(others)
+        found = [a @ b.T for a in calls for b in other_calls]
+        at, other = np.nonzero(sum(found))
+        return pa.table({"run_id": ids[at], "other_run_id": other_ids[other],
+                         **{name: part[at, other].astype(np.int64) for name, part in zip(PAIR_COUNTS, found)}})
     return count
 
 

@@ -11,6 +11,7 @@ from genocall.models import logistic as lg
 from genocall.models import network as nn
 from genocall.models.calibration import fit_platt
 from genocall.models.tuning import fold_scores, with_folds
+from genocall.operators import identity
 from genocall.operators import sampling as smp
 from genocall.plans import cleaning, inputs, modeling, roc
 from genocall.plans.study import study
@@ -128,3 +129,26 @@ def test_curves_of_each_fold(spark, tiny):
     found = roc.roc_by_fold(spark, tiny, k=3).where((F.col("fold") == 0) & (F.col("class") == "A B")).toPandas().sort_values("threshold", ascending=False)
     fpr, tpr = curve(scored.p_ab.to_numpy(), (scored.truth == "A B").to_numpy())
     assert np.allclose(found.fpr, fpr) and np.allclose(found.tpr, tpr)
+
+
+def test_genotype_pairs_of_several_blocks(spark, monkeypatch):
+    # A task holds the calls of one block of runs at one block of loci.
+    assert identity.RUN_BLOCK * identity.LOCUS_BLOCK <= 2 ** 20
+    monkeypatch.setattr(identity, "RUN_BLOCK", 2)
+    monkeypatch.setattr(identity, "LOCUS_BLOCK", 4)
+    rng = np.random.default_rng(5)
+    tables = []
+    for first_run in (0, 100):
+        calls = {(first_run + run, locus): int(rng.integers(3)) for run in range(5) for locus in range(11) if rng.random() < 0.7}
+        tables.append(calls)
+    frames = [spark.createDataFrame([(*key, LABELS[code]) for key, code in calls.items()], "run_id long, snp_index long, called string")
+              for calls in tables]
+    want = {}
+    for (run, locus), code in tables[0].items():
+        for (other, place), truth in tables[1].items():
+            if place == locus:
+                counts = want.setdefault((run, other), dict.fromkeys(identity.PAIR_COUNTS, 0))
+                counts[f"n_{code}{truth}"] += 1
+    found = {(row.run_id, row.other_run_id): {name: row[name] for name in identity.PAIR_COUNTS}
+             for row in identity.genotype_pairs(*frames).collect()}
+    assert found == want
