@@ -30,6 +30,8 @@ from genocall.sources.feature_store import list_dirs
 
 # Partitions of the changes by run.
 RUN_BUCKETS = 32
+# What run counts and the choice of the latest export need.
+COUNTED = ("run_id", "sample_id", "input_ng", "snp_index", "called", "gc_score", "exported_at")
 
 
 def _write_batch(df: DataFrame, path: str) -> None:
@@ -44,18 +46,21 @@ def run_bucket() -> Column:
     return F.pmod(F.hash("run_id"), F.lit(RUN_BUCKETS))
 
 
-def read_clean(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame:
+def read_clean(spark: SparkSession, root: str, buckets: list[int] | None = None,
+               columns: tuple[str, ...] = CLEAN_CALL_COLUMNS) -> DataFrame:
     """The merged clean table: latest valid export per (run_id, snp_index).
 
-    With ``buckets`` only the files of runs in these buckets are read.
+    With ``buckets`` only the files of runs in these buckets are read. The
+    number of tasks follows the number of rows, so none grows with the table.
     """
     dirs = _batch_dirs(spark, root, "changes")
     if not dirs:
-        return spark.createDataFrame([], call_src.clean_schema())
+        return spark.createDataFrame([], call_src.clean_schema()).select(*columns)
     changes = spark.read.option("basePath", f"{root}/changes").parquet(*dirs)
     if buckets is not None:
         changes = changes.where(F.col("run_bucket").isin(buckets))
-    return call_src.latest_per_key(changes.select(*CLEAN_CALL_COLUMNS))
+    key = ("run_id", "snp_index")
+    return call_src.latest_per_key(changes.select(*columns), key, key, changes.count() // call_src.TASK_ROWS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +97,7 @@ def _handler(root: str, with_run_quality: bool):
         if with_run_quality:
             touched = batch.select("run_id").distinct()
             buckets = [row[0] for row in touched.select(run_bucket()).distinct().collect()]
-            clean = read_clean(spark, root, buckets).join(bounded_broadcast(touched), "run_id", "left_semi")
+            clean = read_clean(spark, root, buckets, COUNTED).join(bounded_broadcast(touched), "run_id", "left_semi")
             _write_batch(run_counts(clean), f"{root}/run_quality/batch={batch_id}")
     return handle
 

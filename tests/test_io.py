@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from genocall.plans import inputs
 from genocall.schema import GENOTYPE_CALLS
+from genocall.sources import calls as call_src
 from genocall.sources.exports import read_predictions, write_predictions
 from genocall.streaming import calls as stream_calls
 
@@ -50,6 +51,18 @@ def test_stream_upsert_resumes_and_matches_batch(spark, odd):
     assert q == quarantine(inputs.raw_calls(spark, odd)).count()
 
 
+def test_tasks_of_the_streamed_table_follow_its_rows(spark, odd, monkeypatch):
+    root = tempfile.mkdtemp(prefix="genocall-stream-") + "/out"
+    stream_calls.run_stream(spark, f"{odd}/genotype_calls.parque[t]", root, with_run_quality=True)
+    whole = stream_calls.read_clean(spark, root)
+    changes = spark.read.parquet(f"{root}/changes").count()
+    monkeypatch.setattr(call_src, "TASK_ROWS", changes // 10)
+    assert stream_calls.read_clean(spark, root).rdd.getNumPartitions() >= 10
+    # Counts need few columns, and these choose the same exports.
+    few = stream_calls.read_clean(spark, root, columns=stream_calls.COUNTED)
+    assert few.exceptAll(whole.select(*stream_calls.COUNTED)).isEmpty() and few.count() == whole.count()
+
+
 # Header names as the array software writes them, for a made-up export.
 EXPORT_HEADERS = {
     "run_id": "Run ID", "sample_id": "External Sample ID", "input_ng": "DNA input NG",
