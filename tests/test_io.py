@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from genocall.plans import inputs
 from genocall.schema import GENOTYPE_CALLS
 from genocall.sources import calls as call_src
+from genocall.sources import store
 from genocall.sources.exports import read_predictions, write_predictions
+from genocall.sources.feature_store import write_partitioned
 from genocall.streaming import calls as stream_calls
 
 
@@ -63,6 +65,27 @@ def test_tasks_of_the_streamed_table_follow_its_rows(spark, odd, monkeypatch):
     assert few.exceptAll(whole.select(*stream_calls.COUNTED)).isEmpty() and few.count() == whole.count()
 
 
+def test_tasks_of_stored_pairs_follow_the_calls(spark, tiny, monkeypatch):
+    planned = []
+    save = store.write_partitioned
+    monkeypatch.setattr(call_src, "TASK_ROWS", 300)
+    monkeypatch.setattr(store, "write_partitioned", lambda *args, **options: (planned.append(options["tasks"]), save(*args, **options)))
+    monkeypatch.setattr(store, "_read_marker", lambda *args: None)
+    pairs = inputs.truth_pairs(spark, tiny)
+    assert max(planned) > inputs.clean_calls(spark, tiny).count() // 300 > 8 and pairs.count() > 0
+
+
+def test_a_write_has_the_tasks_it_asks_for(spark, tmp_path):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_partitioned(spark.range(10_000).groupBy(F.col("id") % 5000).count(), f"{tmp_path}/out", (), tasks=20)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(list((tmp_path / "out").glob("part-*"))) == 20
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 # Header names as the array software writes them, for a made-up export.
 EXPORT_HEADERS = {
     "run_id": "Run ID", "sample_id": "External Sample ID", "input_ng": "DNA input NG",
