@@ -65,30 +65,31 @@ def pack(docs: DataFrame, length: int = LENGTH, tokenizer_dir: str | None = None
     is that id alone. ``start`` and ``offset`` are places in the document and in
     the sequence. Equal or null ``doc_id`` don't matter: rows are packed one by one.
     """
+    def pack_batch(batch: pa.RecordBatch, sequence: int) -> tuple[pa.RecordBatch, int]:
+        flat, bounds = subwords(tokenizer_dir).encode(batch.column("text"))
+        ids = np.insert(flat, bounds[1:], END_ID)
+        del flat
+        sizes = np.diff(bounds) + 1
+        doc, start, size, place, offset = np.array(assign(sizes, length), np.int64).T
+        first = np.cumsum(sizes)[doc] - sizes[doc] + start
+        pieces = [ids[a:b] for a, b in zip(first.tolist(), (first + size).tolist())]
+        column = pa.array([None] * len(pieces), pa.list_(pa.int32()))
+        if with_ids:
+            column = pa.ListArray.from_arrays(np.append(0, np.cumsum(size)).astype(np.int32), np.concatenate(pieces).astype(np.int32))
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(size),
+             pa.array([zlib.crc32(piece.astype("<u4")) for piece in pieces], pa.int64()), pa.array(sizes[doc]),
+             pa.array(place + sequence), pa.array(offset), column],
+            ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]), sequence + int(place.max()) + 1
+
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, sequence = subwords(tokenizer_dir), TaskContext.get().partitionId() << 32
+        sequence = TaskContext.get().partitionId() << 32
         for batch in batches:
-            flat, bounds = vocabulary.encode(batch.column("text"))
-            if not batch.num_rows:
-                continue
-            ends = bounds[1:] + np.arange(batch.num_rows)
-            ids = np.full(len(flat) + batch.num_rows, END_ID, np.uint16)
-            kept = np.ones(len(ids), bool)
-            kept[ends] = False
-            ids[kept] = flat
-            sizes = np.diff(ends, prepend=-1)
-            doc, start, size, place, offset = np.array(assign(sizes, length), np.int64).T
-            first = ends[doc] - sizes[doc] + 1 + start
-            parts = [ids[a:b].astype("<u4") for a, b in zip(first.tolist(), (first + size).tolist())]
-            column = pa.array([None] * len(parts), pa.list_(pa.int32()))
-            if with_ids:
-                column = pa.ListArray.from_arrays(np.append(0, np.cumsum(size)).astype(np.int32), np.concatenate(parts).view(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(size),
-                 pa.array([zlib.crc32(part) for part in parts], pa.int64()), pa.array(sizes[doc]),
-                 pa.array(place + sequence), pa.array(offset), column],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
-            sequence += int(place.max()) + 1
+            if batch.num_rows:
+                # Nothing but the result outlives the call, so no two batches are in memory at once.
+                packed, sequence = pack_batch(batch, sequence)
+                yield packed
+                del packed
 
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").mapInArrow(pack_batches, PIECES)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -396,3 +397,23 @@ def test_repeated_passages_leave_few_stored_tables(spark, folder):
     assert marks.count()
     left = {path.name.rsplit("-", 1)[0] for path in runs.glob("*") if path.name not in before}
     assert left == {"owned-strings", "single-strings"}
+
+
+def test_tokenising_needs_little_memory():
+    rng = np.random.default_rng(4)
+    texts = pa.array([" ".join(f"word{n}" for n in rng.integers(0, 50_000, 1000)) for _ in range(1500)])
+    size = sum(map(len, texts.to_pylist()))
+    for work, most in ((subwords(None).encode, 5), (language_model.word_stream, 8)):
+        work(texts[:1])
+        tracemalloc.start()
+        work(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < most * size, (work, peak / size)
+
+
+def test_distinct_values_as_numpy_finds_them():
+    values = np.random.default_rng(6).integers(0, 300, 1000).astype(np.uint64)
+    for some in (values, values[:1]):
+        for found, want in zip(language_model._distinct(some), np.unique(some, return_index=True, return_inverse=True)):
+            assert found.tolist() == want.tolist()
