@@ -3,8 +3,10 @@
 import math
 import os
 import shutil
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from genocall.models import logistic as lg
@@ -152,3 +154,14 @@ def test_genotype_pairs_of_several_blocks(spark, monkeypatch):
     found = {(row.run_id, row.other_run_id): {name: row[name] for name in identity.PAIR_COUNTS}
              for row in identity.genotype_pairs(*frames).collect()}
     assert found == want
+
+
+def test_a_full_block_of_scans_needs_little_memory():
+    runs, loci = identity.RUN_BLOCK, identity.LOCUS_BLOCK
+    block = pa.table({"run": np.repeat(np.arange(runs), loci), "locus": np.tile(np.arange(loci, dtype=np.int16), runs),
+                      "code": (np.arange(runs * loci) % 3).astype(np.int8)})
+    tracemalloc.start()
+    found = identity._count_pairs()(block, block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == runs * runs and peak < 150e6
