@@ -53,26 +53,36 @@ def test_stream_upsert_resumes_and_matches_batch(spark, odd):
     assert q == quarantine(inputs.raw_calls(spark, odd)).count()
 
 
-def test_tasks_of_the_streamed_table_follow_its_rows(spark, odd, monkeypatch):
-    root = tempfile.mkdtemp(prefix="genocall-stream-") + "/out"
-    stream_calls.run_stream(spark, f"{odd}/genotype_calls.parque[t]", root, with_run_quality=True)
+@pytest.fixture
+def made_up_calls(spark, tmp_path) -> str:
+    """A folder with made-up exports of one person's scans at 50 ng and 1 ng; every third call is exported twice."""
+    made = {"run_id": "id % 2", "sample_id": "7L", "input_ng": "IF(id % 2 = 0, 50D, 1D)", "snp_index": "id DIV 2", "snp_name": "concat('snp', id DIV 2)",
+            "allele1_ab": "'A'", "allele2_ab": "IF(id % 5 = 0, 'B', 'A')", "gc_score": "turn / 2D", "exported_at": "timestamp_seconds(id + turn)"}
+    rows = spark.range(2000).selectExpr("id", "explode(sequence(0, IF(id % 3 = 0, 1, 0))) AS turn")
+    calls = rows.selectExpr(*(f"CAST({made.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}" for field in GENOTYPE_CALLS))
+    calls.write.parquet(f"{tmp_path}/genotype_calls.parquet")
+    return str(tmp_path)
+
+
+def test_tasks_of_the_streamed_table_follow_its_rows(spark, made_up_calls, monkeypatch):
+    root = f"{made_up_calls}/out"
+    stream_calls.run_stream(spark, f"{made_up_calls}/genotype_calls.parque[t]", root, with_run_quality=True)
     whole = stream_calls.read_clean(spark, root)
-    changes = spark.read.parquet(f"{root}/changes").count()
-    monkeypatch.setattr(call_src, "TASK_ROWS", changes // 10)
-    assert stream_calls.read_clean(spark, root).rdd.getNumPartitions() >= 10
+    monkeypatch.setattr(call_src, "TASK_ROWS", 200)
+    assert whole.count() == 2000 and stream_calls.read_clean(spark, root).rdd.getNumPartitions() == 13
     # Counts need few columns, and these choose the same exports.
     few = stream_calls.read_clean(spark, root, columns=stream_calls.COUNTED)
-    assert few.exceptAll(whole.select(*stream_calls.COUNTED)).isEmpty() and few.count() == whole.count()
+    assert few.exceptAll(whole.select(*stream_calls.COUNTED)).isEmpty() and few.count() == 2000
+    assert {row.calls for row in stream_calls.read_run_quality(spark, root).collect()} == {1000}
 
 
-def test_tasks_of_stored_pairs_follow_the_calls(spark, tiny, monkeypatch):
+def test_tasks_of_stored_pairs_follow_the_calls(spark, made_up_calls, monkeypatch):
     planned = []
     save = store.write_partitioned
-    monkeypatch.setattr(call_src, "TASK_ROWS", 300)
+    monkeypatch.setattr(call_src, "TASK_ROWS", 150)
     monkeypatch.setattr(store, "write_partitioned", lambda *args, **options: (planned.append(options["tasks"]), save(*args, **options)))
-    monkeypatch.setattr(store, "_read_marker", lambda *args: None)
-    pairs = inputs.truth_pairs(spark, tiny)
-    assert max(planned) > inputs.clean_calls(spark, tiny).count() // 300 > 8 and pairs.count() > 0
+    assert inputs.truth_pairs(spark, made_up_calls).count() == 1000
+    assert planned == [0, 14]
 
 
 def test_a_write_has_the_tasks_it_asks_for(spark, tmp_path):
